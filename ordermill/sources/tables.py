@@ -69,7 +69,8 @@ def output_root(spark: SparkSession, *parts: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
+        ckpt = (spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
         if not ckpt:
             raise RuntimeError(
                 f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder"
