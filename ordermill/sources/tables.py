@@ -65,15 +65,13 @@ def output_root(spark: SparkSession, *parts: str) -> str:
 
     ``spark.ordermill.output.dir`` when set, else a folder under the
     session's ``spark.checkpoint.dir``, which on a cluster names shared
-    storage that every executor can reach.
+    storage that every executor can reach, else under the SQL warehouse.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         ckpt = (spark.conf.get("spark.checkpoint.dir", None)
                 or spark.sparkContext.getCheckpointDir())
         if not ckpt:
-            raise RuntimeError(
-                f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder"
-            )
+            ckpt = spark.conf.get("spark.sql.warehouse.dir")
         base = os.path.join(ckpt, "ordermill")
     return os.path.join(base, *parts)
