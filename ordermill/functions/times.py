@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# year month day, then optional time with optional fraction and optional zone.
+# year month day, then optional time with optional fraction and optional zone;
+# \z anchors at the very end, so a trailing line break is not accepted.
 _LAYOUT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:(T|[ ])([0-9]{2}):([0-9]{2}):([0-9]{2})(?:[.]([0-9]{1,9}))?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
