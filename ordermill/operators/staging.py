@@ -73,10 +73,15 @@ def flag_invalid(raw: DataFrame) -> DataFrame:
         "is_valid", F.when(is_bad_line(), F.lit(False)).otherwise(F.col("is_valid")))
 
 
+def clean_lines(flagged: DataFrame) -> DataFrame:
+    """Valid rows without load_ts and is_valid, not yet numbered."""
+    return flagged.where(F.col("is_valid")).select(*LINE_COLS)
+
+
 def staging_clean(flagged: DataFrame, *, start_id: int = 0) -> DataFrame:
     """Valid rows without load_ts and is_valid, renumbered by order_item_id."""
-    kept = flagged.where(F.col("is_valid")).select(*LINE_COLS)
-    return with_dense_id(kept, ["order_item_id"], start=start_id).select(*STAGING_CLEAN.columns)
+    return with_dense_id(clean_lines(flagged), ["order_item_id"],
+                         start=start_id).select(*STAGING_CLEAN.columns)
 
 
 def live_headers(clean: DataFrame, excluded_status: str = EXCLUDED_STATUS) -> DataFrame:

@@ -105,7 +105,11 @@ def build_staging(orders: DataFrame, items: DataFrame, customers: DataFrame,
     """
     raw = staging.flag_invalid(staging.staging_raw(orders, items, params.load_ts))
     clean = staging.staging_clean(raw)
-    report = staging.reporting_orders(clean, customers, order_totals, params.excluded_status)
+    # Reporting reads no staging id, so it starts from the unnumbered clean lines.
+    unnumbered = staging.clean_lines(staging.flag_invalid(
+        staging.flatten_lines(orders, items, params.load_ts)))
+    report = staging.reporting_orders(unnumbered, customers, order_totals,
+                                      params.excluded_status)
     return {"staging_raw": raw, "staging_clean": clean, "reporting_orders": report}
 
 

@@ -10,7 +10,6 @@ id; the totals then shuffle once more on the order id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.functions.ids import with_dense_id
 from ordermill.operators import feed, staging
@@ -84,8 +83,8 @@ def build_feed_staging(conformed: DataFrame, customers: DataFrame,
     reporting rows take their money from all records of the order.
     """
     flagged = staging.flag_invalid(conformed)
-    kept = flagged.where(F.col("is_valid")).select(*staging.LINE_COLS)
-    clean = with_dense_id(kept, ["order_item_id"]).select(*STAGING_CLEAN.columns)
+    clean = with_dense_id(staging.clean_lines(flagged),
+                          ["order_item_id"]).select(*STAGING_CLEAN.columns)
     totals = feed.feed_order_totals(conformed, tax_rate)
     report = feed.feed_reporting_orders(conformed, customers, totals, excluded_status)
     return {"staging_raw": flagged, "staging_clean": clean, "reporting_orders": report}
