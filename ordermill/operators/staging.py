@@ -64,7 +64,9 @@ def flatten_lines(orders: DataFrame, items: DataFrame, load_ts) -> DataFrame:
 def staging_raw(orders: DataFrame, items: DataFrame, load_ts, *, start_id: int = 0) -> DataFrame:
     """Flattened lines numbered 1..n (after ``start_id``) by order_item_id, all valid."""
     body = flatten_lines(orders, items, load_ts)
-    return with_dense_id(body, ["order_item_id"], start=start_id).select(*STAGING_RAW.columns)
+    line_ids = items.select(F.col("id").alias("order_item_id"))
+    return with_dense_id(body, ["order_item_id"], start=start_id,
+                         bounds_from=line_ids).select(*STAGING_RAW.columns)
 
 
 def flag_invalid(raw: DataFrame) -> DataFrame:
@@ -78,10 +80,11 @@ def clean_lines(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("is_valid")).select(*LINE_COLS)
 
 
-def staging_clean(flagged: DataFrame, *, start_id: int = 0) -> DataFrame:
+def staging_clean(flagged: DataFrame, *, start_id: int = 0,
+                  bounds_from: DataFrame | None = None) -> DataFrame:
     """Valid rows without load_ts and is_valid, renumbered by order_item_id."""
-    return with_dense_id(clean_lines(flagged), ["order_item_id"],
-                         start=start_id).select(*STAGING_CLEAN.columns)
+    return with_dense_id(clean_lines(flagged), ["order_item_id"], start=start_id,
+                         bounds_from=bounds_from).select(*STAGING_CLEAN.columns)
 
 
 def live_headers(clean: DataFrame, excluded_status: str = EXCLUDED_STATUS) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -104,13 +105,22 @@ def build_staging(orders: DataFrame, items: DataFrame, customers: DataFrame,
     the reporting table from the clean lines and the stored totals.
     """
     raw = staging.flag_invalid(staging.staging_raw(orders, items, params.load_ts))
-    clean = staging.staging_clean(raw)
-    # Reporting reads no staging id, so it starts from the unnumbered clean lines.
-    unnumbered = staging.clean_lines(staging.flag_invalid(
-        staging.flatten_lines(orders, items, params.load_ts)))
-    report = staging.reporting_orders(unnumbered, customers, order_totals,
+    return {"staging_raw": raw,
+            **finish_staging(raw, customers, order_totals, params,
+                             bounds_from=items.select(F.col("id").alias("order_item_id")))}
+
+
+def finish_staging(raw: DataFrame, customers: DataFrame, order_totals: DataFrame,
+                   params: BatchParams, bounds_from: DataFrame | None = None
+                   ) -> dict[str, DataFrame]:
+    """staging_clean and reporting_orders from flagged raw rows.
+
+    Reporting reads no staging id, so it starts from the unnumbered clean lines.
+    """
+    clean = staging.staging_clean(raw, bounds_from=bounds_from)
+    report = staging.reporting_orders(staging.clean_lines(raw), customers, order_totals,
                                       params.excluded_status)
-    return {"staging_raw": raw, "staging_clean": clean, "reporting_orders": report}
+    return {"staging_clean": clean, "reporting_orders": report}
 
 
 def _written(store: TableStore, group: str, folders: dict[str, list[str]]) -> dict[str, DataFrame]:
@@ -118,17 +128,36 @@ def _written(store: TableStore, group: str, folders: dict[str, list[str]]) -> di
             for n in folders}
 
 
-def stage_and_publish(store: TableStore, frames: dict[str, DataFrame],
-                      meta: dict | None = None) -> StageResult:
-    """Write the candidates unpublished, check them, publish all three or none."""
-    folders = store.write_version("staging", frames)
-    written = _written(store, "staging", folders)
+def stage_and_publish(store: TableStore, raw: DataFrame,
+                      finish: Callable[[DataFrame], dict[str, DataFrame]],
+                      meta: dict | None = None, group: str = "staging") -> StageResult:
+    """Write the candidates unpublished, check them, publish all three or none.
+
+    staging_raw is written first and the other two tables are derived from
+    the written files by ``finish``, so the join that builds the raw rows
+    runs once; later steps read its columnar output.
+    """
+    version = store.new_version()
+    folders = store.write_version(group, {"staging_raw": raw}, version)
+    written_raw = _written(store, group, folders)["staging_raw"]
+    folders.update(store.write_version(group, finish(written_raw), version))
+    written = _written(store, group, folders)
     raw_n = written["staging_raw"].count()
     clean_n = written["staging_clean"].count()
-    violations = check_and_commit(store, "staging", folders, STAGE_SPECS, meta)
+    violations = check_and_commit(store, group, folders, STAGE_SPECS, meta)
     return StageResult(raw_n, clean_n, not violations, violations)
 
 
+def stage_lines(store: TableStore, orders: DataFrame, items: DataFrame, customers: DataFrame,
+                order_totals: DataFrame, params: BatchParams,
+                meta: dict | None = None) -> StageResult:
+    """Stage order lines into ``store`` all or none."""
+    raw = staging.flag_invalid(staging.staging_raw(orders, items, params.load_ts))
+    return stage_and_publish(
+        store, raw, lambda written: finish_staging(written, customers, order_totals, params),
+        meta)
+
+
 def stage_violations(frames: dict[str, DataFrame]) -> DataFrame:
     """Constraint violations of the staging candidates: required columns and keys."""
     return constraint_rows(frames, STAGE_SPECS)
@@ -180,8 +209,7 @@ def run_batch(spark: SparkSession, inputs: dict[str, DataFrame], store: TableSto
         result = StageResult(written["staging_raw"].count(),
                              written["staging_clean"].count(), True)
     else:
-        frames = build_staging(orders, items, customers, totals_df, params)
-        result = stage_and_publish(store, frames, meta)
+        result = stage_lines(store, orders, items, customers, totals_df, params, meta)
         written = {n: store.read("staging", n) for n in STAGE_TABLES} if result.committed else {}
     rows += [("stage", "raw_count", result.raw_count),
              ("stage", "clean_count", result.clean_count),
@@ -245,9 +273,8 @@ def stage_order_lines(spark: SparkSession, source_dir: str, *, out_root: str | N
         raise StagingExists("staging tables already stored: " + ", ".join(found))
     t = order_inputs(spark, source_dir)
     order_totals = totals.order_totals(t["order_headers"], t["order_items"], params.tax_rate)
-    frames = build_staging(t["order_headers"], t["order_items"], t["customers"],
-                           order_totals, params)
-    return stage_and_publish(store, frames, {"source": source_dir, **params.as_meta()})
+    return stage_lines(store, t["order_headers"], t["order_items"], t["customers"],
+                       order_totals, params, {"source": source_dir, **params.as_meta()})
 
 
 def order_tables(spark: SparkSession, source_dir: str,
@@ -265,6 +292,11 @@ def validation_report(spark: SparkSession, source_dir: str,
                       out_root: str | None = None) -> DataFrame:
     """Run the six checks over the batch outputs and publish the report."""
     tables = order_tables(spark, source_dir, params)
+    # The checks count staging rows and never read their ids, so they get the
+    # unnumbered lines and skip the numbering pass.
+    flagged = staging.flag_invalid(staging.flatten_lines(
+        tables["order_headers"], tables["order_items"], params.load_ts))
+    tables = {**tables, "staging_raw": flagged, "staging_clean": staging.clean_lines(flagged)}
     report = checks.validate(spark, checks.batch_checks(tables, params.excluded_status))
     return _publish_one(batch_store(spark, out_root), "validation_report", report,
                         {"source": source_dir, **params.as_meta()})

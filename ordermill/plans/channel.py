@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.ids import with_dense_id
 from ordermill.operators import feed, staging
 from ordermill.plans import batch
-from ordermill.plans.audit import check_and_commit
 from ordermill.sources.schemas import STAGING_CLEAN
 from ordermill.sources.tables import read_inputs
 
@@ -73,6 +72,21 @@ def late_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.late_records(conformed_feed(spark, source_dir))
 
 
+def finish_feed_staging(raw: DataFrame, customers: DataFrame,
+                        excluded_status: str = P.excluded_status,
+                        tax_rate=P.tax_rate) -> dict[str, DataFrame]:
+    """staging_clean and reporting_orders from the channel's flagged records.
+
+    Flagging is one-way, so the flagged records serve as the conformed ones:
+    the totals count every record of an order, valid or not.
+    """
+    clean = with_dense_id(staging.clean_lines(raw),
+                          ["order_item_id"]).select(*STAGING_CLEAN.columns)
+    totals = feed.feed_order_totals(raw, tax_rate)
+    report = feed.feed_reporting_orders(raw, customers, totals, excluded_status)
+    return {"staging_clean": clean, "reporting_orders": report}
+
+
 def build_feed_staging(conformed: DataFrame, customers: DataFrame,
                        excluded_status: str = P.excluded_status,
                        tax_rate=P.tax_rate) -> dict[str, DataFrame]:
@@ -83,24 +97,16 @@ def build_feed_staging(conformed: DataFrame, customers: DataFrame,
     reporting rows take their money from all records of the order.
     """
     flagged = staging.flag_invalid(conformed)
-    clean = with_dense_id(staging.clean_lines(flagged),
-                          ["order_item_id"]).select(*STAGING_CLEAN.columns)
-    totals = feed.feed_order_totals(conformed, tax_rate)
-    report = feed.feed_reporting_orders(conformed, customers, totals, excluded_status)
-    return {"staging_raw": flagged, "staging_clean": clean, "reporting_orders": report}
+    return {"staging_raw": flagged,
+            **finish_feed_staging(flagged, customers, excluded_status, tax_rate)}
 
 
 def stage_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the channel feed, publish the three tables all or none, return the counts."""
     conformed = conformed_feed(spark, source_dir)
     customers = read_inputs(spark, source_dir, ("customers",))["customers"]
-    frames = build_feed_staging(conformed, customers)
-    store = batch.batch_store(spark)
-    folders = store.write_version("channel_staging", frames)
-    written = {n: spark.read.parquet(*[f"{store.location('channel_staging')}/{p}"
-                                       for p in folders[n]]) for n in folders}
-    raw_n = written["staging_raw"].count()
-    clean_n = written["staging_clean"].count()
-    violations = check_and_commit(store, "channel_staging", folders, batch.STAGE_SPECS,
-                                  {"source": source_dir, **P.as_meta()})
-    return batch.StageResult(raw_n, clean_n, not violations, violations).to_frame(spark)
+    result = batch.stage_and_publish(
+        batch.batch_store(spark), staging.flag_invalid(conformed),
+        lambda written: finish_feed_staging(written, customers),
+        {"source": source_dir, **P.as_meta()}, group="channel_staging")
+    return result.to_frame(spark)

@@ -58,7 +58,13 @@ def staging_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reporting_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return batch.order_tables(spark, source_dir, P)["reporting_orders"]
+    """Reporting rows from the unnumbered clean lines; no staging id is needed."""
+    t = batch.order_inputs(spark, source_dir)
+    ot = totals.order_totals(t["order_headers"], t["order_items"], P.tax_rate)
+    flagged = staging.flag_invalid(
+        staging.flatten_lines(t["order_headers"], t["order_items"], P.load_ts))
+    return staging.reporting_orders(staging.clean_lines(flagged), t["customers"], ot,
+                                    P.excluded_status)
 
 
 def stage_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
