@@ -138,6 +138,20 @@ FROM f, b
 """
 
 
+STREAM_STAGE_FEED_SQL = f"""
+SELECT id, order_id, order_item_id, customer_id, product_id, quantity, unit_price,
+       order_status, order_created_at
+FROM ({_FLAGGED}) WHERE valid_now
+"""
+
+STREAM_FEED_LOAD_COUNTS_SQL = f"""
+SELECT CAST(load_ts AS DATE) AS load_date, COUNT(*) AS raw_count,
+       COUNT(*) FILTER (WHERE valid_now) AS clean_count,
+       COUNT(*) FILTER (WHERE NOT valid_now) AS invalid_count
+FROM ({_FLAGGED}) GROUP BY 1
+"""
+
+
 def channel_sql() -> dict[str, str]:
     """SQL of every channel job that has a fixed result, by job name."""
     return {
@@ -149,4 +163,7 @@ def channel_sql() -> dict[str, str]:
         "late_feed_records": LATE_FEED_RECORDS_SQL,
         "feed_reporting_orders": FEED_REPORTING_ORDERS_SQL,
         "stage_feed_lines": STAGE_FEED_LINES_SQL,
+        "stream_stage_feed": STREAM_STAGE_FEED_SQL,
+        "stream_feed_load_counts": STREAM_FEED_LOAD_COUNTS_SQL,
+        "stream_feed_order_totals": FEED_ORDER_TOTALS_SQL,
     }
