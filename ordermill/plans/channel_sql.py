@@ -151,6 +151,22 @@ SELECT CAST(load_ts AS DATE) AS load_date, COUNT(*) AS raw_count,
 FROM ({_FLAGGED}) GROUP BY 1
 """
 
+STREAM_FEED_DAILY_REVENUE_SQL = f"""
+WITH k AS (
+  SELECT order_id, order_status, order_created_at,
+         CAST(CAST(SUM(quantity * unit_price) AS DECIMAL(18,2)) * 1.085 AS DECIMAL(23,5)) AS total
+  FROM ({CONFORM_STAGING_FEED_SQL})
+  WHERE order_created_at IS NOT NULL AND order_id IS NOT NULL
+    AND epoch_us(load_ts)
+        - epoch_us(CAST(CAST(order_created_at AS DATE) + 1 AS TIMESTAMP)) <= 48 * 3600000000
+  GROUP BY 1, 2, 3)
+SELECT CAST(order_created_at AS DATE) AS date, COUNT(*) AS order_count,
+       CAST(SUM(total) AS DECIMAL(33,5)) AS total_revenue,
+       CAST(CAST(SUM(total) AS DECIMAL(33,5)) AS DOUBLE) / NULLIF(COUNT(total), 0)
+         AS avg_order_value
+FROM k WHERE order_status <> 'cancelled' GROUP BY 1
+"""
+
 
 def channel_sql() -> dict[str, str]:
     """SQL of every channel job that has a fixed result, by job name."""
@@ -166,4 +182,6 @@ def channel_sql() -> dict[str, str]:
         "stream_stage_feed": STREAM_STAGE_FEED_SQL,
         "stream_feed_load_counts": STREAM_FEED_LOAD_COUNTS_SQL,
         "stream_feed_order_totals": FEED_ORDER_TOTALS_SQL,
+        "stream_feed_daily_revenue": STREAM_FEED_DAILY_REVENUE_SQL,
+        "stream_feed_reporting_orders": FEED_REPORTING_ORDERS_SQL,
     }

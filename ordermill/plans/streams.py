@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.tables import output_root, table_path
+from ordermill.sources.tables import output_root, read_inputs, table_path
 from ordermill.streaming import feed_stream as fs
 
 
@@ -44,3 +44,20 @@ def stream_feed_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     fs.order_totals_stream(spark, table_path(source_dir, "staging_feed"), f"{home}/out",
                            f"{home}/checkpoint")
     return fs.stored_order_totals(spark, f"{home}/out")
+
+
+def stream_feed_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue of live channel orders, leaving out records that arrive too late."""
+    home = stream_home(spark, "feed_daily_revenue", source_dir)
+    fs.daily_revenue_stream(spark, table_path(source_dir, "staging_feed"), f"{home}/out",
+                            f"{home}/checkpoint")
+    return fs.stored_daily_revenue(spark, f"{home}/out")
+
+
+def stream_feed_reporting_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The channel's reporting rows as they stand after the arrived records."""
+    home = stream_home(spark, "feed_reporting_orders", source_dir)
+    fs.reporting_stream(spark, table_path(source_dir, "staging_feed"), f"{home}/out",
+                        f"{home}/checkpoint")
+    customers = read_inputs(spark, source_dir, ("customers",))["customers"]
+    return fs.stored_reporting_orders(spark, f"{home}/out", customers)

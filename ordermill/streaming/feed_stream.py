@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.functions.money import TAX_RATE, line_cents
+from ordermill.functions.money import EXCLUDED_STATUS, TAX_RATE, line_cents
 from ordermill.operators import feed, staging
-from ordermill.operators.totals import with_tax
+from ordermill.operators.totals import summarize_days, with_tax
 from ordermill.sources.schemas import STAGING_CLEAN, STAGING_FEED
 
 BATCH_COL = "batch_id"
@@ -156,3 +156,98 @@ def stored_order_totals(spark: SparkSession, out_root: str) -> DataFrame:
         "order_id", "line_count", "subtotal", "tax", "total")
 
 
+
+
+# -- logs of partial sums ------------------------------------------------------
+#
+# Revenue and reporting rows need per-order sums over all of an order's
+# records. Each micro-batch writes the partial sums of the records it saw;
+# since copies are already dropped by the id state, partial sums simply add
+# up, and a reader folds the log with one aggregation per order.
+
+def _partial_sums(records: DataFrame, keys: list[str]) -> DataFrame:
+    cents = line_cents(F.col("quantity"), F.col("unit_price"))
+    return records.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_count"),
+                                      F.sum(cents).alias("_cents"))
+
+
+def _fold(log: DataFrame, keys: list[str]) -> DataFrame:
+    return log.groupBy(*keys).agg(F.sum("line_count").alias("line_count"),
+                                  F.sum("_cents").alias("_cents"))
+
+
+def daily_revenue_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+                         *, hours: int = feed.LATENESS_HOURS, max_files: int | None = None,
+                         wait: bool = True) -> StreamingQuery:
+    """Late records to a side table; per-order partial sums of the rest to a log.
+
+    A record is late when loaded more than ``hours`` after the end of its
+    order's UTC day; lateness is a property of the record alone, so it is
+    decided without state.
+    """
+    conformed = feed.conform_records(read_feed_stream(spark, source, max_files)
+                                     .dropDuplicates(["id"]))
+    day, late_by = feed.lateness()
+    marked = conformed.select("*", day.alias("order_date"), late_by.alias("hours_late"))
+    keys = ["order_id", "order_status", "order_created_at"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        timed = batch.where(F.col("order_created_at").isNotNull())
+        _write_batch(timed.where(F.col("hours_late") > hours)
+                     .select("id", "order_id", "order_date", "load_ts", "hours_late"),
+                     f"{out_root}/late_records", batch_id)
+        kept = timed.where((F.col("hours_late") <= hours) & F.col("order_id").isNotNull())
+        _write_batch(_partial_sums(kept, keys), f"{out_root}/order_sums", batch_id)
+        batch.unpersist()
+
+    writer = (marked.writeStream.foreachBatch(sink)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return _run(writer.start(), wait)
+
+
+def stored_daily_revenue(spark: SparkSession, out_root: str, tax_rate=TAX_RATE,
+                         excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
+    """Daily revenue of live orders from the folded log of order sums."""
+    keys = ["order_id", "order_status", "order_created_at"]
+    sums = _fold(spark.read.parquet(f"{out_root}/order_sums"), keys)
+    # with_tax names its key order_id; the three keys travel in one struct.
+    totals = with_tax(sums.select(F.struct(*keys).alias("order_id"), "line_count", "_cents"),
+                      tax_rate).select(F.col("order_id.*"), "total")
+    live = totals.where(F.col("order_status") != F.lit(excluded_status))
+    return summarize_days(live.select(F.to_date("order_created_at").alias("date"), "total"))
+
+
+def reporting_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str, *,
+                     excluded_status: str = EXCLUDED_STATUS,
+                     max_files: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Per batch: partial sums per order over all records, and clean live headers."""
+    flagged = distinct_flagged(read_feed_stream(spark, source, max_files))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        _write_batch(_partial_sums(batch.where(F.col("order_id").isNotNull()), ["order_id"]),
+                     f"{out_root}/order_sums", batch_id)
+        heads = (batch.where(F.col("is_valid")
+                             & (F.col("order_status") != F.lit(excluded_status)))
+                 .select(*staging.HEADER_COLS).distinct())
+        _write_batch(heads, f"{out_root}/headers", batch_id)
+        batch.unpersist()
+
+    writer = (flagged.writeStream.foreachBatch(sink)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return _run(writer.start(), wait)
+
+
+def stored_reporting_orders(spark: SparkSession, out_root: str, customers: DataFrame,
+                            tax_rate=TAX_RATE) -> DataFrame:
+    """Reporting rows from the folded sums, the distinct headers and the customers."""
+    totals = with_tax(_fold(spark.read.parquet(f"{out_root}/order_sums"), ["order_id"]),
+                      tax_rate)
+    heads = spark.read.parquet(f"{out_root}/headers").select(*staging.HEADER_COLS).distinct()
+    who = customers.select(F.col("id").alias("customer_id"),
+                           F.col("name").alias("customer_name"),
+                           F.col("email").alias("customer_email"))
+    return heads.join(totals, "order_id").join(who, "customer_id").select(
+        "order_id", "customer_id", "customer_name", "customer_email", "order_status",
+        "order_created_at", "line_count", "subtotal", "tax", "total")
