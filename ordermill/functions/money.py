@@ -53,8 +53,11 @@ def mean_value(revenue: Column, n_totals: Column) -> Column:
 
 
 def is_live(status: Column, excluded: str = EXCLUDED_STATUS) -> Column:
-    """Exact text comparison: 'Cancelled' is live, a null status is not."""
-    return F.coalesce(status != F.lit(excluded), F.lit(False))
+    """Exact text comparison: 'Cancelled' is live, a null status is not.
+
+    Written as two plain predicates so that both reach the Parquet scan.
+    """
+    return status.isNotNull() & (status != F.lit(excluded))
 
 
 def round_cents(x: Column) -> Column:
