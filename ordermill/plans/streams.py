@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.tables import output_root, read_inputs, table_path
 from ordermill.streaming import feed_stream as fs
+from ordermill.streaming import orders_stream
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -61,3 +62,12 @@ def stream_feed_reporting_orders(spark: SparkSession, source_dir: str) -> DataFr
                         f"{home}/checkpoint")
     customers = read_inputs(spark, source_dir, ("customers",))["customers"]
     return fs.stored_reporting_orders(spark, f"{home}/out", customers)
+
+
+def stream_daily_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily summary of live orders from order headers and lines read as streams."""
+    home = stream_home(spark, "daily_order_summary", source_dir)
+    orders_stream.order_streams(spark, table_path(source_dir, "order_headers"),
+                                table_path(source_dir, "order_items"), f"{home}/out",
+                                f"{home}/checkpoint")
+    return orders_stream.stored_daily_summary(spark, f"{home}/out")
