@@ -52,11 +52,11 @@ def distinct_flagged(stream: DataFrame) -> DataFrame:
     return staging.flag_invalid(feed.conform_records(stream.dropDuplicates(["id"])))
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH_COL}={batch_id}")
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def run_query(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -73,16 +73,16 @@ def stage_feed_stream(spark: SparkSession, source: str, out_root: str, checkpoin
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_batch(batch.where(F.col("is_valid")).select(*clean_cols),
+        write_batch(batch.where(F.col("is_valid")).select(*clean_cols),
                      f"{out_root}/clean", batch_id)
-        _write_batch(batch.where(~F.col("is_valid")).select(*quarantine_cols),
+        write_batch(batch.where(~F.col("is_valid")).select(*quarantine_cols),
                      f"{out_root}/quarantine", batch_id)
         batch.unpersist()
 
     stream = distinct_flagged(read_feed_stream(spark, source, max_files))
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait)
+    return run_query(writer.start(), wait)
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -117,7 +117,7 @@ def load_counts_stream(spark: SparkSession, source: str, out_root: str, checkpoi
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return _run(writer.start(), wait)
+    return run_query(writer.start(), wait)
 
 
 def order_totals_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str, *,
@@ -137,11 +137,11 @@ def order_totals_stream(spark: SparkSession, source: str, out_root: str, checkpo
                  F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("_cents")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(with_tax(batch, tax_rate), f"{out_root}/order_totals", batch_id)
+        write_batch(with_tax(batch, tax_rate), f"{out_root}/order_totals", batch_id)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return _run(writer.start(), wait)
+    return run_query(writer.start(), wait)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -165,13 +165,13 @@ def stored_order_totals(spark: SparkSession, out_root: str) -> DataFrame:
 # since copies are already dropped by the id state, partial sums simply add
 # up, and a reader folds the log with one aggregation per order.
 
-def _partial_sums(records: DataFrame, keys: list[str]) -> DataFrame:
+def partial_sums(records: DataFrame, keys: list[str]) -> DataFrame:
     cents = line_cents(F.col("quantity"), F.col("unit_price"))
     return records.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_count"),
                                       F.sum(cents).alias("_cents"))
 
 
-def _fold(log: DataFrame, keys: list[str]) -> DataFrame:
+def fold_sums(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(F.sum("line_count").alias("line_count"),
                                   F.sum("_cents").alias("_cents"))
 
@@ -194,23 +194,23 @@ def daily_revenue_stream(spark: SparkSession, source: str, out_root: str, checkp
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         timed = batch.where(F.col("order_created_at").isNotNull())
-        _write_batch(timed.where(F.col("hours_late") > hours)
+        write_batch(timed.where(F.col("hours_late") > hours)
                      .select("id", "order_id", "order_date", "load_ts", "hours_late"),
                      f"{out_root}/late_records", batch_id)
         kept = timed.where((F.col("hours_late") <= hours) & F.col("order_id").isNotNull())
-        _write_batch(_partial_sums(kept, keys), f"{out_root}/order_sums", batch_id)
+        write_batch(partial_sums(kept, keys), f"{out_root}/order_sums", batch_id)
         batch.unpersist()
 
     writer = (marked.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return _run(writer.start(), wait)
+    return run_query(writer.start(), wait)
 
 
 def stored_daily_revenue(spark: SparkSession, out_root: str, tax_rate=TAX_RATE,
                          excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
     """Daily revenue of live orders from the folded log of order sums."""
     keys = ["order_id", "order_status", "order_created_at"]
-    sums = _fold(spark.read.parquet(f"{out_root}/order_sums"), keys)
+    sums = fold_sums(spark.read.parquet(f"{out_root}/order_sums"), keys)
     # with_tax names its key order_id; the three keys travel in one struct.
     totals = with_tax(sums.select(F.struct(*keys).alias("order_id"), "line_count", "_cents"),
                       tax_rate).select(F.col("order_id.*"), "total")
@@ -226,23 +226,23 @@ def reporting_stream(spark: SparkSession, source: str, out_root: str, checkpoint
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_batch(_partial_sums(batch.where(F.col("order_id").isNotNull()), ["order_id"]),
+        write_batch(partial_sums(batch.where(F.col("order_id").isNotNull()), ["order_id"]),
                      f"{out_root}/order_sums", batch_id)
         heads = (batch.where(F.col("is_valid")
                              & (F.col("order_status") != F.lit(excluded_status)))
                  .select(*staging.HEADER_COLS).distinct())
-        _write_batch(heads, f"{out_root}/headers", batch_id)
+        write_batch(heads, f"{out_root}/headers", batch_id)
         batch.unpersist()
 
     writer = (flagged.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return _run(writer.start(), wait)
+    return run_query(writer.start(), wait)
 
 
 def stored_reporting_orders(spark: SparkSession, out_root: str, customers: DataFrame,
                             tax_rate=TAX_RATE) -> DataFrame:
     """Reporting rows from the folded sums, the distinct headers and the customers."""
-    totals = with_tax(_fold(spark.read.parquet(f"{out_root}/order_sums"), ["order_id"]),
+    totals = with_tax(fold_sums(spark.read.parquet(f"{out_root}/order_sums"), ["order_id"]),
                       tax_rate)
     heads = spark.read.parquet(f"{out_root}/headers").select(*staging.HEADER_COLS).distinct()
     who = customers.select(F.col("id").alias("customer_id"),

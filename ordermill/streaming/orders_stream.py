@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import EXCLUDED_STATUS, TAX_RATE
 from ordermill.operators import totals
 from ordermill.sources.schemas import ORDER_ITEMS, ORDERS
-from ordermill.streaming.feed_stream import _fold, _partial_sums, _run, _write_batch
+from ordermill.streaming.feed_stream import fold_sums, partial_sums, run_query, write_batch
 
 
 def _read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -36,24 +36,24 @@ def order_streams(spark: SparkSession, headers_path: str, items_path: str, out_r
     items = _read_stream(spark, items_path, ORDER_ITEMS.schema)
 
     def head_sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("id", "status", "created_at"), f"{out_root}/headers", batch_id)
+        write_batch(batch.select("id", "status", "created_at"), f"{out_root}/headers", batch_id)
 
     def line_sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_partial_sums(batch.where(F.col("order_id").isNotNull()), ["order_id"]),
+        write_batch(partial_sums(batch.where(F.col("order_id").isNotNull()), ["order_id"]),
                      f"{out_root}/line_sums", batch_id)
 
     q1 = (headers.writeStream.foreachBatch(head_sink)
           .option("checkpointLocation", f"{checkpoint}/headers").trigger(availableNow=True).start())
     q2 = (items.writeStream.foreachBatch(line_sink)
           .option("checkpointLocation", f"{checkpoint}/lines").trigger(availableNow=True).start())
-    _run(q1, wait)
-    _run(q2, wait)
+    run_query(q1, wait)
+    run_query(q2, wait)
 
 
 def stored_daily_summary(spark: SparkSession, out_root: str, tax_rate=TAX_RATE,
                          excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
     headers = spark.read.parquet(f"{out_root}/headers").select("id", "status", "created_at")
-    sums = _fold(spark.read.parquet(f"{out_root}/line_sums"), ["order_id"])
+    sums = fold_sums(spark.read.parquet(f"{out_root}/line_sums"), ["order_id"])
     order_totals = totals.with_tax(
         sums.join(headers.select(F.col("id").alias("order_id")), "order_id", "left_semi"),
         tax_rate)
