@@ -113,10 +113,9 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     that token alone. Documents may repeat. Rows with a null key are left out.
     """
     docs = docs.where(F.col(key).isNotNull())
-    rows = running_totals(
-        pieces(docs, key, text, tokenizer, size, end).withColumn("_one", F.lit(1)),
-        "_one", ["_key", "piece"], ["length"], "rank")
-    rows = saved(rows.drop("_one"))
+    # Saved first, because sorting into ranges reads its input twice.
+    cut = saved(pieces(docs, key, text, tokenizer, size, end))
+    rows = saved(running_totals(cut.withColumn("_one", F.lit(1)), "_one", ["_key", "piece"], ["length"], "rank"))
     counts = {r[0]: r[1] for r in rows.groupBy("length").count().collect()}  # at most `size` rows
     runs = docs.sparkSession.createDataFrame(
         plan(counts, size), "length long, first long, count long, sequence long, per long, base long")
