@@ -62,7 +62,7 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in sets]
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Few bytes, but each row is filed many times, so the rows are spread first.
-    lists = (prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*[
+    lists = (prints.repartition(tasks).select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("bytes"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("value"))
         for i, m in enumerate(signed)])).alias("key"))
         .groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
