@@ -2,7 +2,8 @@
 
 Two generative models of hashed n-grams are counted: one over labelled good
 texts, the target, and one over all texts. The log ratio of the two is a
-document's importance weight. Gumbel noise is added to the weights and the k
+document's importance weight, taken at one length for all texts, so that small
+differences between the models don't add up in long ones. Gumbel noise is added to the weights and the k
 largest are taken, which draws k documents without replacement in proportion to
 their weights. k is the number of documents whose weight is on the good side of
 the value that best separates the labelled texts.
@@ -22,6 +23,8 @@ from ordermill.llm.spread import running_totals, saved
 BUCKETS = 1 << 15
 LABELLED = 20_000  # labelled rows that the target model and the cut are fitted on
 GRAM = 3
+LENGTH = 256       # n-grams that weights refer to
+SHORT = 64         # n-grams of weight 0 added to each text, against chance in short ones
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -88,7 +91,8 @@ def resampled(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     @F.pandas_udf("double")
     def weight(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(ratio[grams(t)].sum()) for t in texts], dtype="float64")
+        found = map(grams, texts)
+        return pd.Series([ratio[g].sum() * LENGTH / (len(g) + SHORT) for g in found], dtype="float64")
 
     weighed = saved(body.select("_key", "good", weight("text").alias("weight")))
     fitted = weighed.where("good is not null").select("weight", "good").toPandas()  # at most `labelled` rows
