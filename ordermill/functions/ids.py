@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.sources.shared import saved
+
 _BUCKET = "_id_bucket"
 
 
@@ -29,25 +31,22 @@ def _bucket_of(key: Column, bounds: list) -> Column:
 
 
 def with_dense_id(df: DataFrame, order_cols: list[str], *, start: int = 0,
-                  id_col: str = "id", buckets: int | None = None,
-                  bounds_from: DataFrame | None = None) -> DataFrame:
+                  id_col: str = "id", buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` = start + 1 .. start + n in ascending ``order_cols``.
 
     The first ordering column must be numeric; nulls sort first. Rows equal in
     every ordering column get adjacent ids in some order. The remaining
     columns of ``df`` break ties, so the result is repeatable.
 
-    ``bounds_from`` is a cheaper frame holding the same key column (for
-    example the key read straight from its source table instead of a join);
-    bucket boundaries are then sampled from it. Any boundaries give correct
-    ids; they only decide how evenly the numbering work is spread.
+    ``df`` is saved first, because its rows are read three times: for the
+    boundaries, for the sizes of the buckets and for the numbering.
     """
+    df = saved(df)
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = order_cols[0]
     probs = [i / n for i in range(1, n)]
-    sample = (bounds_from if bounds_from is not None else df).select(key)
-    bounds = sorted(set(sample.approxQuantile(key, probs, 0.001))) if probs else []
+    bounds = sorted(set(df.approxQuantile(key, probs, 0.001))) if probs else []
     staged = df.withColumn(_BUCKET, _bucket_of(F.col(key), bounds))
     sizes = staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     # At most len(bounds) + 2 rows, so a single-task running sum is cheap.

@@ -145,18 +145,10 @@ def validate(spark: SparkSession, checks: list[tuple[str, Callable[[], DataFrame
             verdict = build().select("passed", "message").first()
             rows.append((position, name, bool(verdict["passed"]), verdict["message"]))
         except Exception as exc:  # the reason is recorded in the report
-            rows.append((position, name, False, f"{type(exc).__name__}: {exc}"[:2000]))
+            rows.append((position, name, False, str(exc)))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def report_union(checks: list[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
-    """The report as one lazy plan, for callers that want a single job."""
-    parts = [build().select(F.lit(i).alias("position"), F.lit(name).alias("name"),
-                            "passed", "message")
-             for i, (name, build) in enumerate(checks, start=1)]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def summarize(report: DataFrame) -> DataFrame:
     """passed and failed counts, and the checks in position order."""
     entry = F.struct("position", "name", "passed", "message")

@@ -7,9 +7,10 @@ a reader sees the previous complete table or the new complete one, never a
 half-written folder, and the three staging tables appear together or not at
 all.
 
-A run is tagged with a key made of its parameters and input locations. When a
-run stops part-way, :func:`run_order_batch` with ``resume=True`` reuses each
-step already published under the same key and redoes only the rest.
+Every run has an id, which each step stores with its tables. When a run stops
+part-way, :func:`run_order_batch` with ``resume=True`` goes on under the id of
+that run and reuses only the steps that carry it; a run that came to its end is
+never resumed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -26,10 +28,8 @@ from pyspark.sql import types as T
 
 from ordermill.functions.money import EXCLUDED_STATUS, TAX_RATE, as_decimal
 from ordermill.operators import checks, staging, totals
-from ordermill.plans.audit import check_and_commit, constraint_rows
-from ordermill.sources.schemas import (
-    DAILY_SUMMARY, ORDER_TOTALS, REPORTING_ORDERS, STAGING_CLEAN, STAGING_RAW,
-)
+from ordermill.plans.audit import WriteRejected, check_and_commit
+from ordermill.sources.schemas import REPORTING_ORDERS, STAGING_CLEAN, STAGING_RAW
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import output_root, read_inputs
 
@@ -105,19 +105,16 @@ def build_staging(orders: DataFrame, items: DataFrame, customers: DataFrame,
     the reporting table from the clean lines and the stored totals.
     """
     raw = staging.flag_invalid(staging.staging_raw(orders, items, params.load_ts))
-    return {"staging_raw": raw,
-            **finish_staging(raw, customers, order_totals, params,
-                             bounds_from=items.select(F.col("id").alias("order_item_id")))}
+    return {"staging_raw": raw, **finish_staging(raw, customers, order_totals, params)}
 
 
 def finish_staging(raw: DataFrame, customers: DataFrame, order_totals: DataFrame,
-                   params: BatchParams, bounds_from: DataFrame | None = None
-                   ) -> dict[str, DataFrame]:
+                   params: BatchParams) -> dict[str, DataFrame]:
     """staging_clean and reporting_orders from flagged raw rows.
 
     Reporting reads no staging id, so it starts from the unnumbered clean lines.
     """
-    clean = staging.staging_clean(raw, bounds_from=bounds_from)
+    clean = staging.staging_clean(raw)
     report = staging.reporting_orders(staging.clean_lines(raw), customers, order_totals,
                                       params.excluded_status)
     return {"staging_clean": clean, "reporting_orders": report}
@@ -158,15 +155,20 @@ def stage_lines(store: TableStore, orders: DataFrame, items: DataFrame, customer
         meta)
 
 
-def stage_violations(frames: dict[str, DataFrame]) -> DataFrame:
-    """Constraint violations of the staging candidates: required columns and keys."""
-    return constraint_rows(frames, STAGE_SPECS)
+# -- the whole batch ------------------------------------------------------------
 
+def _current(store: TableStore, group: str, run_id: str) -> bool:
+    return store.meta(group).get("run_id") == run_id
 
-# -- the whole batch ------------------------------------------------------------
 
-def _current(store: TableStore, group: str, key: str) -> bool:
-    return store.meta(group).get("run_key") == key
+def _begin(store: TableStore, key: str, resume: bool) -> str:
+    """The id of the stopped run to go on with, or a new one."""
+    last = store.meta("run")
+    if resume and last.get("run_key") == key and not last.get("ended"):
+        return last["run_id"]
+    run_id = uuid.uuid4().hex
+    store.commit("run", {}, {"run_id": run_id, "run_key": key, "ended": False})
+    return run_id
 
 
 def _publish_one(store: TableStore, group: str, df: DataFrame, meta: dict) -> DataFrame:
@@ -180,22 +182,24 @@ def run_batch(spark: SparkSession, inputs: dict[str, DataFrame], store: TableSto
     """Run the batch over ``customers``, ``order_headers`` and ``order_items`` frames.
 
     Returns the step summary as ``(step, metric, value)`` rows. With
-    ``resume``, steps already published by a run with the same key are kept.
+    ``resume``, a run with the same parameters and source that stopped part-way
+    is finished, and the steps that it published are kept.
     """
     key = run_key(params, source)
-    meta = {"run_key": key, **params.as_meta()}
+    run_id = _begin(store, key, resume)
+    meta = {"run_id": run_id, "run_key": key, **params.as_meta()}
     orders, items, customers = (inputs["order_headers"], inputs["order_items"],
                                 inputs["customers"])
     rows: list[tuple[str, str, int]] = []
 
-    if resume and _current(store, "order_totals", key):
+    if _current(store, "order_totals", run_id):
         totals_df = store.read("order_totals")
     else:
         totals_df = _publish_one(store, "order_totals",
                                  totals.order_totals(orders, items, params.tax_rate), meta)
     rows.append(("normalize", "order_totals_rows", totals_df.count()))
 
-    if resume and _current(store, "daily_order_summary", key):
+    if _current(store, "daily_order_summary", run_id):
         daily_df = store.read("daily_order_summary")
     else:
         daily_df = _publish_one(
@@ -203,8 +207,7 @@ def run_batch(spark: SparkSession, inputs: dict[str, DataFrame], store: TableSto
             totals.daily_summary(orders, totals_df, params.excluded_status), meta)
     rows.append(("aggregate", "daily_summary_rows", daily_df.count()))
 
-    stage_meta = store.meta("staging")
-    if resume and stage_meta.get("run_key") == key:
+    if _current(store, "staging", run_id):
         written = {n: store.read("staging", n) for n in STAGE_TABLES}
         result = StageResult(written["staging_raw"].count(),
                              written["staging_clean"].count(), True)
@@ -215,10 +218,12 @@ def run_batch(spark: SparkSession, inputs: dict[str, DataFrame], store: TableSto
              ("stage", "clean_count", result.clean_count),
              ("stage", "invalid_count", result.invalid_count),
              ("stage", "committed", int(result.committed))]
+    ended = {"run_id": run_id, "run_key": key, "ended": True}
     if not result.committed:
+        store.commit("run", {}, ended)
         return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
-    if resume and _current(store, "validation_report", key):
+    if _current(store, "validation_report", run_id):
         report = store.read("validation_report")
     else:
         tables = {"order_items": items, "order_headers": orders, "order_totals": totals_df,
@@ -228,13 +233,19 @@ def run_batch(spark: SparkSession, inputs: dict[str, DataFrame], store: TableSto
             checks.validate(spark, checks.batch_checks(tables, params.excluded_status)), meta)
     tally = report.agg(F.count_if("passed").alias("p"), F.count_if(~F.col("passed")).alias("f")).first()
     rows += [("validate", "passed", int(tally["p"])), ("validate", "failed", int(tally["f"]))]
+    store.commit("run", {}, ended)
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def batch_failed(summary: DataFrame) -> bool:
-    """True when the staging write of a run was rejected."""
+def fail_if_rejected(store: TableStore, summary: DataFrame) -> DataFrame:
+    """The summary of a run, or :class:`WriteRejected` if its staging write was rejected.
+
+    Schedulers call this after a run, so that the job itself fails.
+    """
     row = summary.where((F.col("step") == "stage") & (F.col("metric") == "committed")).first()
-    return row is not None and row["value"] == 0
+    if row is not None and row["value"] == 0:
+        raise WriteRejected("staging", store.read("staging_violations").collect())
+    return summary
 
 
 # -- jobs over a folder of input tables -----------------------------------------
@@ -277,29 +288,46 @@ def stage_order_lines(spark: SparkSession, source_dir: str, *, out_root: str | N
                        order_totals, params, {"source": source_dir, **params.as_meta()})
 
 
+class Tables(dict):
+    """Tables by name, each built when it is first read, so a step that needs one
+    table neither reads the others nor fails when they are missing."""
+
+    def __init__(self, builders: dict[str, Callable[[Tables], DataFrame]]):
+        super().__init__()
+        self.builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.builders[name](self)
+        return self[name]
+
+
 def order_tables(spark: SparkSession, source_dir: str,
-                 params: BatchParams = BatchParams()) -> dict[str, DataFrame]:
-    """Every batch output as a lazy frame, for reading single steps without writing."""
-    t = order_inputs(spark, source_dir)
-    ot = totals.order_totals(t["order_headers"], t["order_items"], params.tax_rate)
-    daily = totals.daily_summary(t["order_headers"], ot, params.excluded_status)
-    frames = build_staging(t["order_headers"], t["order_items"], t["customers"], ot, params)
-    return {**t, "order_totals": ot, "daily_order_summary": daily, **frames}
+                 params: BatchParams = BatchParams()) -> Tables:
+    """Every batch output as a lazy frame, for reading single steps without writing.
+
+    The staging lines are not numbered: whoever reads them here counts or
+    joins them and never looks at their ids.
+    """
+    read = lambda name: lambda t: read_inputs(spark, source_dir, (name,))[name]
+    return Tables({
+        **{name: read(name) for name in ("customers", "order_headers", "order_items")},
+        "order_totals": lambda t: totals.order_totals(
+            t["order_headers"], t["order_items"], params.tax_rate),
+        "daily_order_summary": lambda t: totals.daily_summary(
+            t["order_headers"], t["order_totals"], params.excluded_status),
+        "staging_raw": lambda t: staging.flag_invalid(staging.flatten_lines(
+            t["order_headers"], t["order_items"], params.load_ts)),
+        "staging_clean": lambda t: staging.clean_lines(t["staging_raw"]),
+        "reporting_orders": lambda t: staging.reporting_orders(
+            t["staging_clean"], t["customers"], t["order_totals"], params.excluded_status),
+    })
 
 
 def validation_report(spark: SparkSession, source_dir: str,
                       params: BatchParams = BatchParams(), *,
                       out_root: str | None = None) -> DataFrame:
     """Run the six checks over the batch outputs and publish the report."""
-    tables = order_tables(spark, source_dir, params)
-    # The checks count staging rows and never read their ids, so they get the
-    # unnumbered lines and skip the numbering pass.
-    flagged = staging.flag_invalid(staging.flatten_lines(
-        tables["order_headers"], tables["order_items"], params.load_ts))
-    tables = {**tables, "staging_raw": flagged, "staging_clean": staging.clean_lines(flagged)}
-    report = checks.validate(spark, checks.batch_checks(tables, params.excluded_status))
+    report = checks.validate(spark, checks.batch_checks(
+        order_tables(spark, source_dir, params), params.excluded_status))
     return _publish_one(batch_store(spark, out_root), "validation_report", report,
                         {"source": source_dir, **params.as_meta()})
-
-
-SPEC_OF = {"order_totals": ORDER_TOTALS, "daily_order_summary": DAILY_SUMMARY}

@@ -87,20 +87,6 @@ def finish_feed_staging(raw: DataFrame, customers: DataFrame,
     return {"staging_clean": clean, "reporting_orders": report}
 
 
-def build_feed_staging(conformed: DataFrame, customers: DataFrame,
-                       excluded_status: str = P.excluded_status,
-                       tax_rate=P.tax_rate) -> dict[str, DataFrame]:
-    """The channel's three staging candidates as lazy frames.
-
-    staging_raw keeps every conformed record under its record id, flagged;
-    staging_clean keeps the valid ones, numbered afresh by channel line id;
-    reporting rows take their money from all records of the order.
-    """
-    flagged = staging.flag_invalid(conformed)
-    return {"staging_raw": flagged,
-            **finish_feed_staging(flagged, customers, excluded_status, tax_rate)}
-
-
 def stage_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the channel feed, publish the three tables all or none, return the counts."""
     conformed = conformed_feed(spark, source_dir)

@@ -8,13 +8,15 @@ under the session's output location and return the published table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import checks, constraints, staging, totals
 from ordermill.plans import batch
 from ordermill.sources.schemas import INPUT_TABLES
-from ordermill.sources.tables import read_inputs
+from ordermill.sources.tables import output_root, read_inputs
 
 P = batch.BatchParams()
 
@@ -72,9 +74,14 @@ def stage_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.stage_order_lines(spark, source_dir, params=P).to_frame(spark)
 
 
-def rerun_stage_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage again where staging already ran, replacing the stored tables whole."""
-    return batch.stage_order_lines(spark, source_dir, params=P, mode="replace").to_frame(spark)
+def rerun_stage_order_lines(spark: SparkSession, source_dir: str, mode: str = "refuse",
+                            out_root: str | None = None) -> DataFrame:
+    """Stage where staging may have run before: refuse by default, or replace the stored tables.
+
+    Without ``out_root`` the tables go to a new location of their own.
+    """
+    root = out_root or output_root(spark, "staging_runs", uuid.uuid4().hex)
+    return batch.stage_order_lines(spark, source_dir, params=P, mode=mode, out_root=root).to_frame(spark)
 
 
 def audited_write_stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def quarantined_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_lines_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.invalid_lines_by_rule(flag_invalid_lines(spark, source_dir))
+    return staging.invalid_lines_by_rule(batch.order_tables(spark, source_dir, P)["staging_raw"])
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,9 +109,8 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_only_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = batch.order_inputs(spark, source_dir)
-    return staging.orders_only_invalid_lines(flag_invalid_lines(spark, source_dir),
-                                             t["order_headers"])
+    t = batch.order_tables(spark, source_dir, P)
+    return staging.orders_only_invalid_lines(t["staging_raw"], t["order_headers"])
 
 
 def reported_vs_clean_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:

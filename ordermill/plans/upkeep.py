@@ -8,8 +8,8 @@
 
 Each change is published as a new version of the stored table, so readers
 see the table before or after the change, never half of it. The key checks
-are semi joins against the stored keys: one shuffle on the key, and only a
-bounded sample of colliding keys ever reaches the driver.
+are semi joins against the stored keys: one shuffle on the key. Colliding keys
+are written to a table of their own, so a refusal can name all of them.
 """
 
 from __future__ import annotations
@@ -31,18 +31,15 @@ APPEND_CUTOFF = dt.datetime(2024, 7, 1)
 STORED_UNTIL = dt.datetime(2024, 12, 1)
 RESENT_FROM = dt.datetime(2024, 11, 15)
 
-# How many colliding keys an append refusal names.
-NAMED_KEYS = 20
-
 
 class KeyCollision(ValueError):
     """An append batch holds keys that are already stored or repeat within it."""
 
-    def __init__(self, table: str, stored: list, repeated: list):
-        self.stored, self.repeated = stored, repeated
+    def __init__(self, table: str, stored: int, repeated: int, location: str):
+        self.stored, self.repeated, self.location = stored, repeated, location
         super().__init__(
-            f"append to {table} refused: keys already stored {stored}, "
-            f"keys repeated in the batch {repeated}")
+            f"append to {table} refused: {stored} keys already stored, {repeated} keys "
+            f"repeated in the batch; all of them are listed in {location}")
 
 
 def append_totals(store: TableStore, group: str, new_rows: DataFrame,
@@ -56,17 +53,19 @@ def append_totals(store: TableStore, group: str, new_rows: DataFrame,
     written = store.spark.read.parquet(
         *[f"{store.location(group)}/{p}" for p in folders[group]])
     keys = written.select(key)
-    stored = store.read(group).select(key) if store.exists(group) else None
-    clash = ([r[0] for r in keys.join(stored, key, "left_semi").distinct().limit(NAMED_KEYS)
-              .collect()] if stored is not None else [])
-    repeated = [r[0] for r in keys.groupBy(key).count().where("count > 1")
-                .limit(NAMED_KEYS).collect()]
-    if clash or repeated:
-        raise KeyCollision(group, sorted(clash), sorted(repeated))
-    info = store.commit_info(group)
-    old = list(info["tables"].get(group, [])) if info else []
-    store.commit(group, {group: old + folders[group]}, info["meta"] if info else {},
-                 keep_others=True)
+    bad = keys.groupBy(key).count().where("count > 1").select(key, F.lit("repeated").alias("reason"))
+    if store.exists(group):
+        stored = store.read(group).select(key)
+        bad = bad.unionByName(keys.join(stored, key, "left_semi").distinct()
+                              .withColumn("reason", F.lit("stored")))
+    refused = f"{group}_refused_keys"
+    listed = store.write_version(refused, {refused: bad})[refused][0]
+    location = f"{store.location(refused)}/{listed}"
+    counts = {r["reason"]: r["count"]
+              for r in store.spark.read.parquet(location).groupBy("reason").count().collect()}
+    if counts:
+        raise KeyCollision(group, counts.get("stored", 0), counts.get("repeated", 0), location)
+    store.add_folders(group, group, folders[group])
     return store.read(group).count()
 
 
@@ -81,18 +80,18 @@ def upsert_totals(stored: DataFrame, batch_orders: DataFrame, items: DataFrame,
 def upsert_daily(stored: DataFrame, stored_orders: DataFrame, batch_orders: DataFrame,
                  items: DataFrame, excluded_status: str = P.excluded_status,
                  tax_rate=P.tax_rate) -> DataFrame:
-    """Stored daily rows with every day holding a live batch order recomputed.
+    """Stored daily rows with every day that a batch order is or was on recomputed.
 
-    A touched day is rebuilt from all orders of that day, stored and batch
-    alike, each order id counted once; the day's old row is replaced, or
+    A touched day is rebuilt from all orders of that day; of an order that is
+    sent again, the batch's copy counts; the day's old row is replaced, or
     dropped when the rebuilt day has no order with totals.
     """
-    touched = (batch_orders.where(F.col("status") != F.lit(excluded_status))
+    resent = stored_orders.join(batch_orders.select("id"), "id", "left_semi")
+    touched = (batch_orders.select("created_at").unionByName(resent.select("created_at"))
                .select(F.to_date("created_at").alias("date")).distinct())
-    orders = stored_orders.unionByName(batch_orders).dropDuplicates(["id"])
-    day_orders = (orders.withColumn("_date", F.to_date("created_at"))
-                  .join(touched.withColumnRenamed("date", "_date"), "_date", "left_semi")
-                  .drop("_date"))
+    unchanged = stored_orders.join(batch_orders.select("id"), "id", "left_anti")
+    orders = unchanged.unionByName(batch_orders.dropDuplicates(["id"]))
+    day_orders = orders.join(touched, F.to_date("created_at").eqNullSafe(touched["date"]), "left_semi")
     day_items = items.join(day_orders.select(F.col("id").alias("order_id")), "order_id",
                            "left_semi")
     day_totals = totals.order_totals(day_orders, day_items, tax_rate)

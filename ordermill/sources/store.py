@@ -10,9 +10,10 @@ published under one commit appear together or not at all.
 Layout under ``root``::
 
     {group}/v-{version}/{table}/part-*.parquet
-    {group}/_commits/{version}.json     {"tables": {table: [folders]}, "meta": {...}}
+    {group}/_commits/{number}.json      {"tables": {table: [folders]}, "meta": {...}}
 
-Versions sort by creation time, so the newest commit is the largest name.
+Commits are numbered and a number is given once, so of two writers at a time the
+second starts again from the first one's commit; the largest number is the newest.
 Files go through Hadoop's FileSystem API, so the root may be any file system
 the cluster can reach (HDFS, S3, ABFS, a shared mount). Old versions are kept;
 pruning them is left to the operator's retention policy.
@@ -23,6 +24,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +43,11 @@ class TableStore:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
-    def _write_text(self, path: str, text: str) -> None:
-        """Create ``path`` atomically: write a hidden file, then rename it."""
+    def _write_text(self, path: str, text: str) -> bool:
+        """Create ``path`` atomically: write a hidden file, then rename it.
+
+        False if ``path`` exists already; it is then left as it is.
+        """
         tmp = path.rsplit("/", 1)
         tmp = f"{tmp[0]}/.{tmp[1]}.{uuid.uuid4().hex}.tmp"
         fs, tp = self._fs(tmp)
@@ -50,8 +55,12 @@ class TableStore:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         _, dest = self._fs(path)
-        if not fs.rename(tp, dest):
+        if not fs.exists(dest) and fs.rename(tp, dest):
+            return True
+        fs.delete(tp, False)
+        if not fs.exists(dest):
             raise OSError(f"could not publish {path}")
+        return False
 
     def _read_text(self, path: str) -> str:
         fs, p = self._fs(path)
@@ -103,14 +112,19 @@ class TableStore:
     def commit(self, group: str, folders: dict[str, list[str]], meta: dict | None = None,
                keep_others: bool = False) -> None:
         """Make the named folders the current tables of ``group`` in one step."""
-        tables = {}
-        if keep_others:
-            info = self.commit_info(group)
-            if info:
-                tables.update(info["tables"])
-        tables.update(folders)
-        body = json.dumps({"tables": tables, "meta": meta or {}}, sort_keys=True)
-        self._write_text(f"{self.root}/{group}/_commits/{self.new_version()}.json", body)
+        self._commit_next(group, lambda info: {
+            "tables": {**(info["tables"] if keep_others else {}), **folders}, "meta": meta or {}})
+
+    def _commit_next(self, group: str, change: Callable[[dict], dict]) -> None:
+        """Commit what ``change`` makes of the newest commit, again if another came first."""
+        done = False
+        while not done:
+            commits = self._commits(group)
+            newest = (json.loads(self._read_text(f"{self.root}/{group}/_commits/{commits[-1]}"))
+                      if commits else {"tables": {}, "meta": {}})
+            number = int(commits[-1][:20]) + 1 if commits else 1
+            done = self._write_text(f"{self.root}/{group}/_commits/{number:020d}.json",
+                                    json.dumps(change(newest), sort_keys=True))
 
     def publish(self, group: str, frames: dict[str, DataFrame], meta: dict | None = None) -> None:
         """Replace the tables of ``group`` with ``frames``, all together."""
@@ -118,12 +132,13 @@ class TableStore:
 
     def append(self, group: str, table: str, df: DataFrame, meta: dict | None = None) -> None:
         """Add ``df`` as a further folder of ``table``; earlier folders stay."""
-        info = self.commit_info(group)
-        old = list(info["tables"].get(table, [])) if info else []
-        new = self.write_version(group, {table: df})[table]
-        merged = dict(info["meta"]) if info else {}
-        merged.update(meta or {})
-        self.commit(group, {table: old + new}, merged, keep_others=True)
+        self.add_folders(group, table, self.write_version(group, {table: df})[table], meta)
+
+    def add_folders(self, group: str, table: str, folders: list[str], meta: dict | None = None) -> None:
+        """Commit written folders as further parts of ``table``."""
+        self._commit_next(group, lambda info: {
+            "tables": {**info["tables"], table: info["tables"].get(table, []) + folders},
+            "meta": {**info["meta"], **(meta or {})}})
 
     def paths(self, group: str, table: str) -> list[str]:
         info = self.commit_info(group)

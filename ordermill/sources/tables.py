@@ -8,11 +8,13 @@ quantity truncated on the way in.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.sources.schemas import INPUT_TABLES, TableSpec
+from ordermill.sources.shared import shared_folder
 
 OUTPUT_DIR_CONF = "spark.ordermill.output.dir"
 
@@ -49,10 +51,19 @@ def conform_columns(df: DataFrame, spec: TableSpec, source: str = "") -> DataFra
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                spec: TableSpec | None = None) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet`` and check it against its declared schema."""
+    """Read ``{base_dir}/{name}.parquet`` and check it against its declared schema.
+
+    Spark takes a table's schema from one of its files and fills columns that
+    another file lacks with nulls, so every file's own schema is checked.
+    """
     spec = spec or INPUT_TABLES[name]
     path = table_path(base_dir, name)
-    return conform_columns(spark.read.parquet(path), spec, path)
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(lambda f: conform_columns(spark.read.parquet(f), spec, f), files))
+    return conform_columns(table, spec, path)
 
 
 def read_inputs(spark: SparkSession, base_dir: str,
@@ -64,14 +75,9 @@ def output_root(spark: SparkSession, *parts: str) -> str:
     """Where jobs write their tables.
 
     ``spark.ordermill.output.dir`` when set, else a folder under the
-    session's ``spark.checkpoint.dir``, which on a cluster names shared
-    storage that every executor can reach, else under the SQL warehouse.
+    session's checkpoint folder, which all executors share.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        ckpt = (spark.conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())
-        if not ckpt:
-            ckpt = spark.conf.get("spark.sql.warehouse.dir")
-        base = os.path.join(ckpt, "ordermill")
+        base = os.path.join(shared_folder(spark), "ordermill")
     return os.path.join(base, *parts)

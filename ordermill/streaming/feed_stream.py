@@ -87,10 +87,10 @@ def stage_feed_stream(spark: SparkSession, source: str, out_root: str, checkpoin
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every completed batch folder under ``root`` as one table, without the batch column."""
-    try:
-        df = spark.read.schema(schema).parquet(root)
-    except Exception:  # nothing written yet
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):  # nothing written yet
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(root)
     return df.select(*[f.name for f in schema.fields])
 
 

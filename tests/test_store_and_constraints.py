@@ -94,5 +94,7 @@ def test_append_refuses_stored_and_repeated_keys(spark, tmp_path):
     with pytest.raises(upkeep.KeyCollision) as err:
         upkeep.append_totals(store, "t", spark.createDataFrame([(3, 1), (4, 1), (4, 2)],
                                                                base.schema))
-    assert err.value.stored == [3] and err.value.repeated == [4]
+    listed = {(r["reason"], r["order_id"]) for r in spark.read.parquet(err.value.location).collect()}
+    assert listed == {("stored", 3), ("repeated", 4)}
+    assert (err.value.stored, err.value.repeated) == (1, 1)
     assert store.read("t").count() == 3
