@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.spread import running_totals, saved
+from ordermill.llm.spread import running_totals
+from ordermill.sources.shared import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -21,7 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.spread import running_totals, saved
+from ordermill.llm.spread import running_totals
+from ordermill.sources.shared import saved
 
 SEQUENCE = 1024
 END_OF_TEXT = 2

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.spread import broadcast_if_small, saved
+from ordermill.llm.spread import broadcast_if_small
+from ordermill.sources.shared import saved
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.spread import running_totals, saved
+from ordermill.llm.spread import running_totals
+from ordermill.sources.shared import saved
 
 BUCKETS = 1 << 15
 LABELLED = 20_000  # labelled rows that the target model and the cut are fitted on

@@ -1,33 +1,11 @@
-"""Steps that several operators share: saved intermediate rows and running totals."""
+"""Steps that several operators share: running totals and checked broadcasts."""
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which ``spark.checkpoint.dir`` names.
-
-    Without that setting, a scratch folder serves a local session; on a cluster
-    it is an error, because executors could not read each other's files.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder, so later steps neither recompute it nor
-    depend on the executors that made it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+from ordermill.sources.shared import saved
 
 
 def running_totals(df: DataFrame, value: str, order: list[str], group: list[str],
