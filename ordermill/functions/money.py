@@ -43,6 +43,11 @@ def total_of(subtotal: Column, rate=TAX_RATE) -> Column:
     return (subtotal * F.lit(1 + as_decimal(rate))).cast(TOTAL)
 
 
+def taxed_revenue(cents: Column, rate=TAX_RATE) -> Column:
+    """Revenue with tax from a sum of whole cents over many orders, exact."""
+    return (cents.cast("decimal(28,0)") * F.lit((1 + as_decimal(rate)) / 100)).cast(REVENUE)
+
+
 def revenue_sum(total: Column) -> Column:
     return F.sum(total).cast(REVENUE)
 

@@ -52,6 +52,21 @@ def feed_orders(conformed: DataFrame) -> DataFrame:
             .select("order_id", "order_status", "order_created_at").distinct())
 
 
+def channel_orders(records: DataFrame) -> DataFrame:
+    """One order header per non-null order_id.
+
+    A field is the only value among the order's records, nulls aside, and null when
+    they disagree.
+    """
+    def only(column: str):
+        low, high = F.min(column), F.max(column)
+        return F.when(low == high, low)
+
+    return (records.where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").alias("id"))
+            .agg(only("customer_id").alias("customer_id"), only("order_status").alias("status"),
+                 only("order_created_at").alias("created_at")))
+
+
 def feed_daily_summary(conformed: DataFrame, totals: DataFrame,
                        excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
     live = feed_orders(conformed).where(F.col("order_status") != F.lit(excluded_status))

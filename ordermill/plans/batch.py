@@ -120,11 +120,6 @@ def finish_staging(raw: DataFrame, customers: DataFrame, order_totals: DataFrame
     return {"staging_clean": clean, "reporting_orders": report}
 
 
-def _written(store: TableStore, group: str, folders: dict[str, list[str]]) -> dict[str, DataFrame]:
-    return {n: store.spark.read.parquet(*[f"{store.location(group)}/{p}" for p in folders[n]])
-            for n in folders}
-
-
 def stage_and_publish(store: TableStore, raw: DataFrame,
                       finish: Callable[[DataFrame], dict[str, DataFrame]],
                       meta: dict | None = None, group: str = "staging") -> StageResult:
@@ -136,9 +131,9 @@ def stage_and_publish(store: TableStore, raw: DataFrame,
     """
     version = store.new_version()
     folders = store.write_version(group, {"staging_raw": raw}, version)
-    written_raw = _written(store, group, folders)["staging_raw"]
+    written_raw = store.read_version(group, folders)["staging_raw"]
     folders.update(store.write_version(group, finish(written_raw), version))
-    written = _written(store, group, folders)
+    written = store.read_version(group, folders)
     raw_n = written["staging_raw"].count()
     clean_n = written["staging_clean"].count()
     violations = check_and_commit(store, group, folders, STAGE_SPECS, meta)
@@ -268,6 +263,15 @@ def restart_order_batch(spark: SparkSession, source_dir: str, *, out_root: str |
     return run_order_batch(spark, source_dir, out_root=out_root, params=params, resume=True)
 
 
+def check_mode(store: TableStore, mode: str) -> None:
+    """Raise :class:`StagingExists` if ``mode`` is 'refuse' and staging tables are stored."""
+    if mode not in ("refuse", "replace"):
+        raise ValueError("mode must be 'refuse' or 'replace'")
+    if mode == "refuse" and store.exists("staging"):
+        found = sorted(store.commit_info("staging")["tables"])
+        raise StagingExists("staging tables already stored: " + ", ".join(found))
+
+
 def stage_order_lines(spark: SparkSession, source_dir: str, *, out_root: str | None = None,
                       params: BatchParams = BatchParams(), mode: str = "replace") -> StageResult:
     """Stage the order lines and publish the three tables all or none.
@@ -276,12 +280,8 @@ def stage_order_lines(spark: SparkSession, source_dir: str, *, out_root: str | N
     already stored; ``'replace'`` swaps them for the new ones. A rejected
     write leaves the stored tables as they were.
     """
-    if mode not in ("refuse", "replace"):
-        raise ValueError("mode must be 'refuse' or 'replace'")
     store = batch_store(spark, out_root)
-    if mode == "refuse" and store.exists("staging"):
-        found = sorted(store.commit_info("staging")["tables"])
-        raise StagingExists("staging tables already stored: " + ", ".join(found))
+    check_mode(store, mode)
     t = order_inputs(spark, source_dir)
     order_totals = totals.order_totals(t["order_headers"], t["order_items"], params.tax_rate)
     return stage_lines(store, t["order_headers"], t["order_items"], t["customers"],

@@ -44,6 +44,12 @@ def daily_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                     totals.daily_summary(t["order_headers"], ot), source_dir)
 
 
+def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and product category: lines, units and taxed revenue of live orders."""
+    t = read_inputs(spark, source_dir, ("products", "order_headers", "order_items"))
+    return totals.category_revenue(t["order_headers"], t["order_items"], t["products"])
+
+
 # -- staging steps --------------------------------------------------------------
 
 def staging_raw(spark: SparkSession, source_dir: str) -> DataFrame:

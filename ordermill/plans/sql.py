@@ -35,6 +35,16 @@ WHERE o.status <> 'cancelled'
 GROUP BY 1
 """
 
+MONTHLY_CATEGORY_REVENUE_SQL = """
+SELECT CAST(DATE_TRUNC('month', o.created_at) AS DATE) AS month,
+       (SELECT MIN(LOWER(TRIM(p.category, E' \\t\\r\\n'))) FROM products p WHERE p.id = i.product_id) AS category,
+       COUNT(*) AS line_count, CAST(SUM(i.quantity) AS BIGINT) AS units,
+       CAST(SUM(i.quantity * i.unit_price) * 1.085 AS DECIMAL(33,5)) AS revenue
+FROM order_items i JOIN order_headers o ON o.id = i.order_id
+WHERE o.status <> 'cancelled'
+GROUP BY 1, 2
+"""
+
 _FLAT = f"""
 SELECT i.order_id, i.id AS order_item_id, o.customer_id, i.product_id, i.quantity,
        i.unit_price, o.status AS order_status, o.created_at AS order_created_at,
@@ -282,6 +292,7 @@ def reference_sql() -> dict[str, str]:
     return {
         "order_totals": ORDER_TOTALS_SQL,
         "daily_order_summary": DAILY_ORDER_SUMMARY_SQL,
+        "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE_SQL,
         "staging_raw": STAGING_RAW_SQL,
         "flag_invalid_lines": FLAG_INVALID_LINES_SQL,
         "staging_clean": STAGING_CLEAN_SQL,

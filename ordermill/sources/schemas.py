@@ -87,6 +87,24 @@ STAGING_FEED = TableSpec(
     required=("id", "load_ts"),
 )
 
+ORDER_HEADER_LOG = TableSpec(
+    "order_header_log",
+    _struct(("id", T.LongType()), ("order_id", T.LongType()), ("customer_id", T.LongType()),
+            ("status", T.StringType()), ("created_at", T.TimestampNTZType()),
+            ("arrived_at", T.TimestampNTZType())),
+    key=("id",),
+    required=("id", "arrived_at"),
+)
+
+ORDER_LINE_LOG = TableSpec(
+    "order_line_log",
+    _struct(("id", T.LongType()), ("order_id", T.LongType()), ("product_id", T.LongType()),
+            ("quantity", T.LongType()), ("unit_price", MONEY),
+            ("arrived_at", T.TimestampNTZType())),
+    key=("id",),
+    required=("id", "arrived_at"),
+)
+
 ORDER_TOTALS = TableSpec(
     "order_totals",
     _struct(("order_id", T.LongType()), ("line_count", T.LongType()),

@@ -109,6 +109,11 @@ class TableStore:
             folders[name] = [rel]
         return folders
 
+    def read_version(self, group: str, folders: dict[str, list[str]]) -> dict[str, DataFrame]:
+        """Tables that :meth:`write_version` wrote, published or not."""
+        return {name: self.spark.read.parquet(*[f"{self.location(group)}/{part}" for part in parts])
+                for name, parts in folders.items()}
+
     def commit(self, group: str, folders: dict[str, list[str]], meta: dict | None = None,
                keep_others: bool = False) -> None:
         """Make the named folders the current tables of ``group`` in one step."""

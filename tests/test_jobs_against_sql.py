@@ -14,8 +14,10 @@ import os
 import duckdb
 import pytest
 
-from ordermill.plans import channel, jobs, model, upkeep
+from ordermill.plans import changes, channel, cleansing, jobs, model, upkeep
+from ordermill.plans.changes_sql import APPLY_ORDER_CHANGES_SQL, COMPARE_BATCH_OUTPUTS_SQL
 from ordermill.plans.channel_sql import channel_sql
+from ordermill.plans.cleansing_sql import CLEANSE_ORDER_TABLES_SQL
 from ordermill.plans.model_sql import model_sql
 from ordermill.plans.sql import reference_sql
 
@@ -46,8 +48,15 @@ JOBS = {
     "append_order_totals": upkeep.append_order_totals,
     "refresh_order_totals": upkeep.refresh_order_totals,
     "refresh_daily_summary": upkeep.refresh_daily_summary,
+    "monthly_category_revenue": jobs.monthly_category_revenue,
+    "cleanse_order_tables": cleansing.cleanse_order_tables,
+    "apply_order_changes": changes.apply_order_changes,
+    "compare_batch_outputs": changes.compare_batch_outputs,
 }
-SQL = {**reference_sql(), **channel_sql(), **model_sql()}
+SQL = {**reference_sql(), **channel_sql(), **model_sql(),
+       "cleanse_order_tables": CLEANSE_ORDER_TABLES_SQL,
+       "apply_order_changes": APPLY_ORDER_CHANGES_SQL,
+       "compare_batch_outputs": COMPARE_BATCH_OUTPUTS_SQL}
 
 
 def _norm(v):
