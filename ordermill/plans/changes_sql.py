@@ -53,3 +53,24 @@ COMPARE_BATCH_OUTPUTS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join([
                   ["customer_id", "customer_name", "customer_email", "order_status", "order_created_at",
                    "line_count", "subtotal", "tax", "total"]),
 ]) + ") WHERE change <> 'changed' OR LEN(changed_columns) > 0"
+
+# The daily summary after the log records that arrived within 48 hours of their order's day.
+ON_TIME_DAILY_SUMMARY_SQL = f"""
+WITH newest AS (
+  SELECT order_id, customer_id, status, created_at FROM order_header_log
+  WHERE order_id IS NOT NULL AND arrived_at <= CAST(created_at AS DATE) + INTERVAL 3 DAY
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY arrived_at DESC, id DESC) = 1),
+order_headers AS (
+  SELECT id, customer_id, status, created_at FROM main.order_headers
+  WHERE id NOT IN (SELECT order_id FROM newest)
+  UNION ALL SELECT * FROM newest),
+on_time AS (
+  SELECT DISTINCT l.id, l.order_id, l.product_id, l.quantity, l.unit_price
+  FROM order_line_log l LEFT JOIN order_headers o ON o.id = l.order_id
+  WHERE o.created_at IS NULL OR l.arrived_at <= CAST(o.created_at AS DATE) + INTERVAL 3 DAY),
+order_items AS (
+  SELECT id, order_id, product_id, quantity, unit_price FROM main.order_items
+  WHERE id NOT IN (SELECT id FROM on_time)
+  UNION ALL SELECT * FROM on_time)
+SELECT * FROM ({DAILY_ORDER_SUMMARY_SQL})
+"""

@@ -65,9 +65,11 @@ def stream_feed_reporting_orders(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_daily_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily summary of live orders from order headers and lines read as streams."""
+    """Daily summary of live orders from headers, lines and their logs read as streams.
+
+    Log records that arrive more than 48 hours after their order's day are set aside.
+    """
     home = stream_home(spark, "daily_order_summary", source_dir)
-    orders_stream.order_streams(spark, table_path(source_dir, "order_headers"),
-                                table_path(source_dir, "order_items"), f"{home}/out",
-                                f"{home}/checkpoint")
+    paths = {name: table_path(source_dir, name) for name in orders_stream.STREAMED}
+    orders_stream.order_streams(spark, paths, f"{home}/out", f"{home}/checkpoint")
     return orders_stream.stored_daily_summary(spark, f"{home}/out")

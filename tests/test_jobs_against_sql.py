@@ -14,8 +14,9 @@ import os
 import duckdb
 import pytest
 
-from ordermill.plans import changes, channel, cleansing, jobs, model, upkeep
-from ordermill.plans.changes_sql import APPLY_ORDER_CHANGES_SQL, COMPARE_BATCH_OUTPUTS_SQL
+from ordermill.plans import changes, channel, cleansing, jobs, model, streams, upkeep
+from ordermill.plans.changes_sql import (APPLY_ORDER_CHANGES_SQL, COMPARE_BATCH_OUTPUTS_SQL,
+                                         ON_TIME_DAILY_SUMMARY_SQL)
 from ordermill.plans.channel_sql import channel_sql
 from ordermill.plans.cleansing_sql import CLEANSE_ORDER_TABLES_SQL
 from ordermill.plans.model_sql import model_sql
@@ -52,11 +53,13 @@ JOBS = {
     "cleanse_order_tables": cleansing.cleanse_order_tables,
     "apply_order_changes": changes.apply_order_changes,
     "compare_batch_outputs": changes.compare_batch_outputs,
+    "stream_daily_order_summary": streams.stream_daily_order_summary,
 }
 SQL = {**reference_sql(), **channel_sql(), **model_sql(),
        "cleanse_order_tables": CLEANSE_ORDER_TABLES_SQL,
        "apply_order_changes": APPLY_ORDER_CHANGES_SQL,
-       "compare_batch_outputs": COMPARE_BATCH_OUTPUTS_SQL}
+       "compare_batch_outputs": COMPARE_BATCH_OUTPUTS_SQL,
+       "stream_daily_order_summary": ON_TIME_DAILY_SUMMARY_SQL}
 
 
 def _norm(v):

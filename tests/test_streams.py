@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from conftest import money, ts
+
 from ordermill.operators import feed
 from ordermill.sources.schemas import STAGING_FEED
+from ordermill.sources.store import TableStore
 from ordermill.streaming import feed_stream as fs
+from ordermill.streaming import orders_stream
 
 L = dt.datetime(2024, 3, 5, 10, 0, 0)
 
@@ -49,3 +53,28 @@ def test_streamed_totals_equal_batch_totals(spark, tmp_path):
     batch = feed.feed_order_totals(feed.conform_feed(
         spark.createDataFrame(first + second, STAGING_FEED.schema)))
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_late_order_changes_are_set_aside_and_a_restart_takes_up_new_files(spark, tmp_path):
+    day, in_time, late = (ts(f"2024-05-{d} 00:00:00") for d in ("01", "04", "05"))  # the 4th is 48 h after
+    price = money("10.00")
+    source = {name: str(tmp_path / name) for name in orders_stream.STREAMED}
+
+    def land(name, rows):  # made-up orders
+        spark.createDataFrame(rows, orders_stream.STREAMED[name].schema).write.mode("append").parquet(source[name])
+
+    def summary():
+        orders_stream.order_streams(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        found = orders_stream.stored_daily_summary(spark, str(tmp_path / "out")).collect()
+        return {str(r["date"]): (r["order_count"], r["total_revenue"]) for r in found}
+
+    land("order_headers", [(1, 1, "pending", day), (2, 1, "pending", day)])
+    land("order_items", [(1, 1, 1, 1, price), (2, 2, 1, 1, price)])
+    land("order_header_log", [(1, 1, 1, "cancelled", day, late), (2, 2, 1, "cancelled", day, in_time)])
+    land("order_line_log", [(1, 1, 1, 5, price, late), (3, 3, 1, 2, price, late)])
+    assert summary() == {"2024-05-01": (1, money("10.85000"))}
+    land("order_header_log", [(3, 3, 1, "pending", late, late)])  # the order that line 3 waits for
+    assert summary() == {"2024-05-01": (1, money("10.85000")), "2024-05-05": (1, money("21.70000"))}
+    assert spark.read.parquet(str(tmp_path / "out/late_headers")).count() == 1
+    store = TableStore(spark, str(tmp_path / "out"))
+    assert [r["id"] for r in store.read("line_log", "late_lines").collect()] == [1]
