@@ -4,21 +4,22 @@ A global ``row_number()`` runs in a single task and ``monotonically_increasing_i
 leaves gaps. Instead the rows are cut into buckets at approximate quantiles of
 the ordering key, each bucket is numbered on its own in parallel, and each
 bucket's numbers are shifted by the number of rows in the buckets before it.
-The boundaries are a pure function of the key, so a lost task recomputes the
-same ids, and the per-bucket offsets are a table of at most ``buckets`` rows.
+A row's bucket depends on its values alone, so a lost task recomputes the same
+ids, and the per-bucket offsets are a table of at most 2 * ``buckets`` + 1 rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ordermill.sources.shared import saved
 
 _BUCKET = "_id_bucket"
 
 
-def _bucket_of(key: Column, bounds: list) -> Column:
+def _bucket_of(key: Column, bounds: list, null_bucket: Column) -> Column:
     """Index of the first boundary >= key, as a balanced tree of comparisons."""
 
     def tree(lo: int, hi: int) -> Column:
@@ -27,7 +28,13 @@ def _bucket_of(key: Column, bounds: list) -> Column:
         mid = (lo + hi) // 2
         return F.when(key <= F.lit(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
 
-    return F.when(key.isNull(), F.lit(-1)).otherwise(tree(0, len(bounds)))
+    return F.when(key.isNull(), null_bucket).otherwise(tree(0, len(bounds)))
+
+
+def _bounds(df: DataFrame, column: str, n: int) -> list:
+    """Values that cut the non-null rows into about ``n`` equal parts."""
+    probs = [i / n for i in range(1, n)]
+    return sorted(set(df.approxQuantile(column, probs, 0.001))) if probs else []
 
 
 def with_dense_id(df: DataFrame, order_cols: list[str], *, start: int = 0,
@@ -45,16 +52,22 @@ def with_dense_id(df: DataFrame, order_cols: list[str], *, start: int = 0,
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = order_cols[0]
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(key, probs, 0.001))) if probs else []
-    staged = df.withColumn(_BUCKET, _bucket_of(F.col(key), bounds))
+    bounds = _bounds(df, key, n)
+    ties = [c for c in df.columns if c not in order_cols and c != id_col]
+    # Rows without a key come first. They are cut into ranges of the next column, if it is
+    # numeric, so that one task need not number all of them.
+    null_bucket = F.lit(-1)
+    following = (order_cols + ties)[1:2]
+    if following and isinstance(df.schema[following[0]].dataType, NumericType):
+        cuts = _bounds(df.where(F.col(key).isNull()), following[0], n)
+        null_bucket = _bucket_of(F.col(following[0]), cuts, F.lit(-1)) - F.lit(len(cuts) + 2)
+    staged = df.withColumn(_BUCKET, _bucket_of(F.col(key), bounds, null_bucket))
     sizes = staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    # At most len(bounds) + 2 rows, so a single-task running sum is cheap.
+    # At most 2 * n + 1 rows, so a single-task running sum is cheap.
     offsets = sizes.select(
         _BUCKET,
         (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias("_offset"),
     )
-    ties = [c for c in df.columns if c not in order_cols and c != id_col]
     w = Window.partitionBy(_BUCKET).orderBy(
         *[F.col(c).asc_nulls_first() for c in order_cols + ties])
     numbered = (

@@ -19,3 +19,13 @@ def test_dense_ids_match_sorted_order_on_any_partitioning(spark):
 def test_dense_ids_on_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     assert with_dense_id(df, ["k"]).count() == 0
+
+
+def test_rows_without_a_key_come_first_in_order_of_the_next_column(spark):
+    rows = [(None if k < 600 else k, None if k % 50 == 0 else k * 7 % 1000) for k in range(1000)]
+    want = sorted(rows, key=lambda r: tuple((v is not None, v or 0) for v in r))
+    df = spark.createDataFrame(rows, "key bigint, line bigint")
+    for parts in (1, 7):
+        got = with_dense_id(df.repartition(parts), ["key"], buckets=8).orderBy("id").collect()
+        assert [r["id"] for r in got] == list(range(1, 1001))
+        assert [(r["key"], r["line"]) for r in got] == want
