@@ -130,19 +130,56 @@ def beside(token: str) -> bool:
 
 
 @lru_cache(4096)
-def compiled(wrapper: str) -> tuple[re.Pattern, dict[str, str]]:
-    """The wrapper as a pattern over one character per token, its article in group 1."""
-    letters: dict[str, str] = {}
+def laid_out(wrapper: str) -> tuple[list, int, int]:
+    """The wrapper's items and the place of its article among them."""
+    items = json.loads(wrapper)
+    return items, *article_place(items)
 
-    def spelled(item) -> str:
-        if isinstance(item, str):
-            return letters.setdefault(item, chr(0x10000 + len(letters)))
-        return f"(?:{''.join(map(spelled, item[1]))})+"
 
-    items = json.loads(wrapper)
-    first, last = article_place(items)
-    parts = [f"(?:{spelled(item)})?" if optional else spelled(item) for item, optional in items]
-    return re.compile(f"{''.join(parts[:first])}({''.join(parts[first:last + 1])}){''.join(parts[last + 1:])}"), letters
+def passed(item, tokens: list[str], places: set[int], step: int = 1) -> set[int]:
+    """Where matches of ``item`` end that begin at any of ``places``; backwards if ``step`` is -1."""
+    if isinstance(item, str):
+        ahead = min(step, 0)
+        return {at + step for at in places if 0 <= at + ahead < len(tokens) and tokens[at + ahead] == item}
+    found: set[int] = set()
+    while places:
+        for part in item[1][::step]:
+            places = passed(part, tokens, places, step)
+        places = places - found
+        found |= places
+    return found
+
+
+def article_span(tokens: list[str], wrapper: str) -> tuple[int, int] | None:
+    """First token of the article and the one after its last; None if the wrapper doesn't fit.
+
+    Each item takes as many tokens as it can. Only if that leads nowhere are the
+    places worked out, from the end, from which the rest still fits. Both take
+    time in proportion to items times tokens, however ambiguous the wrapper is.
+    """
+    items, first, last = laid_out(wrapper)
+
+    def walk(fitting: list[set[int]] | None) -> tuple[int, int] | None:
+        at = start = end = 0
+        for i, (item, optional) in enumerate(items):
+            start = at if i == first else start
+            after = passed(item, tokens, {at})
+            after = after & fitting[i + 1] if fitting else after
+            if not after and not optional:
+                return None
+            at = max(after, default=at)
+            end = at if i == last else end
+        return (start, end) if at == len(tokens) else None
+
+    span = walk(None)
+    if span is None:
+        fitting = [{len(tokens)}]
+        for item, optional in reversed(items):
+            before = passed(item, tokens, fitting[-1], -1)
+            fitting.append(before | fitting[-1] if optional else before)
+        fitting.reverse()
+        span = walk(fitting) if 0 in fitting[0] else None
+    return span
 
 
 def wrapper_of(tokens: list[tuple[str, str]]) -> str:
@@ -152,12 +189,10 @@ def wrapper_of(tokens: list[tuple[str, str]]) -> str:
 def article(html: str | None, wrapper: str | None) -> str:
     """The text of the page's article; a page that its host's wrapper doesn't fit is its own wrapper."""
     tokens = stream(html)
-    for pattern, letters in map(compiled, filter(None, (wrapper, wrapper_of(tokens)))):
-        found = pattern.fullmatch("".join(letters.get(t, " ") for t, _ in tokens))
-        if found:
-            break
+    names = [t for t, _ in tokens]
+    start, end = (wrapper and article_span(names, wrapper)) or article_span(names, wrapper_of(tokens))
     blocks, closing, depth, skip = [], "", 0, False
-    for token, text in tokens[found.start(1):found.end(1)]:
+    for token, text in tokens[start:end]:
         name = token.split(".")[0]
         if depth:
             depth += (name == closing) - (token == f"/{closing}")

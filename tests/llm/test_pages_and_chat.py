@@ -1,13 +1,14 @@
 """Page wrappers and chat windows, on pages and turns made up for these tests."""
 
 import json
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordermill.llm.chat import chat_windows, escaped, read_back, unescaped
-from ordermill.llm.page_text import aligned, article, folded, page_texts
+from ordermill.llm.page_text import aligned, article, article_span, folded, page_texts
 
 PAGE = ("<html><head><title>t</title><script>'</p>'</script></head><body><nav><ul><li>menu</ul></nav>{top}"
         "<{tag}><h1>Head &amp; line</h1><p>one <b>two</b>\n three<br>four<p>a < b &eacute;</p>"
@@ -35,6 +36,27 @@ def test_wrappers_fold_repeats_and_make_differences_optional():
     assert article("<nav>x</nav><article><p>y</article>", json.dumps(wrapper)) == "y"
 
 
+TOKEN = st.sampled_from("abc")
+ITEM = TOKEN | st.tuples(st.just("+"), st.lists(TOKEN, min_size=1, max_size=2))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(ITEM, st.booleans()), min_size=1, max_size=6), st.lists(TOKEN, max_size=8))
+def test_a_wrapper_fits_the_pages_that_its_regular_expression_fits(wrapper, tokens):
+    spelled = "".join(f"(?:{item if isinstance(item, str) else '(?:' + ''.join(item[1]) + ')+'}){'?' * optional}"
+                      for item, optional in wrapper)
+    span = article_span(tokens, json.dumps(wrapper))
+    assert span == ((0, len(tokens)) if re.fullmatch(spelled, "".join(tokens)) else None)
+
+
+def test_ambiguous_wrappers_are_matched_without_trying_every_way():
+    wrapper = [["p", True]] * 200 + [["article", False], ["#", False], ["/article", False]] + [["p", True]] * 200
+    page = ["p"] * 150 + ["article", "#", "/article"] + ["p"] * 150
+    assert article_span(page, json.dumps(wrapper)) == (150, 153)
+    assert article_span([*page, "h2"], json.dumps(wrapper)) is None
+    assert article_span(["p", "article"], json.dumps([["p", True], ["p", False], ["article", False]])) == (1, 2)
+
+
 def turns(spark, rows):
     return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
 
