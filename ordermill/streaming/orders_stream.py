@@ -22,7 +22,8 @@ from ordermill.operators.feed import LATENESS_HOURS, lateness
 from ordermill.sources.schemas import ORDER_HEADER_LOG, ORDER_ITEMS, ORDER_LINE_LOG, ORDERS
 from ordermill.sources.shared import saved
 from ordermill.sources.store import TableStore
-from ordermill.streaming.feed_stream import read_batches, run_query, write_batch
+from ordermill.streaming.batch_log import read_batches, write_batch
+from ordermill.streaming.feed_stream import run_query
 
 STREAMED = {spec.name: spec for spec in (ORDERS, ORDER_HEADER_LOG, ORDER_ITEMS, ORDER_LINE_LOG)}
 
