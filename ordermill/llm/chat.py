@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.spread import broadcast_if_small, running_totals
+from ordermill.sources.shared import saved
+
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: First characters of control strings, and what follows them: the marks above and
 #: those of other common templates, which tokenizers may treat as special too.
@@ -38,7 +41,7 @@ def estimated_tokens(role: Column, text: Column) -> Column:
 def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", tokens: str | None = None, budget: int = 2048,
                  history: int = 512) -> DataFrame:
-    """One row per window: ``conversation``, ``window`` (from 0), ``text``, ``repeated``
+    """One row per window: ``conversation``, ``window`` (rising numbers), ``text``, ``repeated``
     (turns at its beginning that an earlier window holds too) and ``loss``, an
     array of (start, end) in characters of ``text``, end exclusive.
 
@@ -49,36 +52,37 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     ordered by number, then by role and text. A null role or text is empty, and
     turns with a null conversation form one conversation.
     """
+    # A structure, so that the null conversation equals itself in joins.
     rows = turns.select(
-        F.col(conversation).alias("_conv"), F.col(turn).alias("_turn"),
+        F.struct(F.col(conversation).alias("id")).alias("_conv"), F.col(turn).alias("_turn"),
         F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("body"),
         (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("tokens"))
     rows = rows.withColumn("tokens", F.greatest(F.lit(1), F.coalesce(
         "tokens", estimated_tokens(F.col("role"), F.col("body")))))
-    talk = Window.partitionBy("_conv").orderBy("_turn", "role", "body")
-    so_far = talk.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (rows.withColumn("at", F.row_number().over(talk))
-            .withColumn("systems", F.coalesce(F.sum((F.col("role") == "system").cast("int")).over(so_far), F.lit(0)))
-            .withColumn("system", (F.col("role") == "system") & (F.col("systems") == 0))
+    # Every turn has tokens, so the tokens before a turn are also its place.
+    rows = running_totals(rows, "tokens", ["_turn"], ["_conv"], "at", ties=("role", "body", "tokens"))
+    first = saved(rows.where("role = 'system'").groupBy("_conv").agg(
+        F.min("at").alias("rules_at"), F.min_by("tokens", "at").alias("rules")))
+    after_rules = F.when(F.col("at") > F.col("rules_at"), F.col("rules")).otherwise(0)
+    rows = (rows.join(broadcast_if_small(first, "100"), "_conv", "left")
+            .withColumn("system", F.coalesce(F.col("at") == F.col("rules_at"), F.lit(False)))
             .withColumn("weight", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
-            .withColumn("before", F.coalesce(F.sum("weight").over(so_far), F.lit(0)))
-            .withColumn("rules", F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(
-                Window.partitionBy("_conv"))))
-    # Turns that begin in the same half of the room left fit together, if each fits in a half.
-    half = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.col("rules")) / 2))
-    rows = rows.withColumn("part", F.floor(F.col("before") / half)).withColumn("large", F.col("weight") > half)
-    last = lambda name: F.lag(name).over(talk)
-    cut = (F.col("part") != last("part")) | F.col("large") | last("large")
-    rows = rows.withColumn("cut", F.coalesce((F.col("at") > 1) & cut, F.lit(False)).cast("long")).withColumn(
-        "window", F.sum("cut").over(talk.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("before", F.col("at") - after_rules))
+    # Turns that begin in the same half of the room left fit together, if each fits in a
+    # half. A larger turn stands alone: the next one begins in a later half anyway.
+    half = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.coalesce("rules", F.lit(0))) / 2))
+    rows = rows.withColumn("window", 2 * F.floor(F.col("before") / half) + (F.col("weight") > half).cast("int"))
     columns = ["_conv", "window", "at", "role", "body", "system"]
+    rows = saved(rows.select(*columns, "before"))
 
-    spans = rows.groupBy(F.col("_conv").alias("conv"), F.col("window").alias("later")).agg(F.min("before").alias("begin"))
+    # Small rows against whole turns: where they fit in memory, no text is moved for them.
+    spans = saved(rows.groupBy(F.col("_conv").alias("conv"), F.col("window").alias("later"))
+                  .agg(F.min("before").alias("begin")))
     cell = lambda place: F.floor(place / max(1, history))
     reach = spans.select("*", F.explode(F.sequence(cell(F.col("begin") - history), cell(F.col("begin")))).alias("cell"))
-    same = F.col("_conv").eqNullSafe(F.col("conv")) & (F.col("later") > F.col("window"))
-    recent = rows.where(~F.col("system")).join(reach, same & (cell(F.col("before")) == F.col("cell"))
-                                               & (F.col("before") >= F.col("begin") - history))
+    same = (F.col("_conv") == F.col("conv")) & (F.col("later") > F.col("window"))
+    near = same & (cell(F.col("before")) == F.col("cell")) & (F.col("before") >= F.col("begin") - history)
+    recent = rows.where(~F.col("system")).join(broadcast_if_small(reach, "100"), near)
     rules = rows.where("system").join(spans, same)
     again = recent.select(*columns, "later").union(rules.select(*columns, "later")).withColumn(
         "window", F.col("later")).drop("later")
@@ -97,7 +101,7 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("start", "piece"))), lambda p: p["piece"]), "").alias("text"),
         F.sum(F.col("old").cast("int")).alias("repeated"),
         F.sort_array(F.collect_list(F.when(F.col("target"), target))).alias("loss"),
-    ).withColumnRenamed("_conv", conversation)
+    ).select(F.col("_conv.id").alias(conversation), "window", "text", "repeated", "loss")
 
 
 def read_back(windows: DataFrame, conversation: str = "conv_id") -> DataFrame:

@@ -9,19 +9,20 @@ from ordermill.sources.shared import saved
 
 
 def running_totals(df: DataFrame, value: str, order: list[str], group: list[str],
-                   total: str) -> DataFrame:
+                   total: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the rows of the same ``group`` that
     come earlier in ``order``.
 
     No group has to fit in a task: rows are sorted into ranges of (group,
     order), summed within each range, and shifted by the sums of the ranges
     before it. ``order`` must be unique within a group and ``group`` free of
-    nulls. An empty ``group`` gives totals over the whole table.
+    nulls. An empty ``group`` gives totals over the whole table. ``ties`` orders
+    rows that are equal in ``order``, which then stay in one range.
     """
     ranges = saved(df.repartitionByRange(*group, *order)
                    .withColumn("_range", F.spark_partition_id()))
     earlier = (Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(*earlier)
+    inside = Window.partitionBy(*group, "_range").orderBy(*order, *ties).rowsBetween(*earlier)
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(*earlier)
     # One row for each range and group that meet: about as many as ranges and groups.
     shifts = (ranges.groupBy(*group, "_range").agg(F.sum(value).alias("_sum"))
