@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
+from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 
 from ordermill.operators import checks, totals
 from ordermill.plans import batch

@@ -6,7 +6,7 @@ All customers, orders and log records here are made up for the tests.
 from __future__ import annotations
 
 import pytest
-from conftest import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
+from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 from pyspark.sql import functions as F
 
 from ordermill.operators import totals

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
+from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 from pyspark.sql import functions as F
 
 from ordermill.operators import generate as gen

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
+from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 
 from ordermill.operators import staging, totals
 from ordermill.plans import batch

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
+from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 
 from ordermill.operators import constraints
 from ordermill.plans import model, upkeep

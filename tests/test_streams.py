@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import money, ts
+from order_rows import money, ts
 
 from ordermill.operators import feed
 from ordermill.sources.schemas import CUSTOMERS, STAGING_FEED
