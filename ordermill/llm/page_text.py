@@ -5,7 +5,8 @@ stream are folded into repeated groups, so pages of one template give few
 different streams. The streams of a host are aligned one after another; what is
 missing on one side becomes optional. The outcome is a union-free regular
 expression over tokens, the host's wrapper. It shows where the pages of the host
-keep their article, and matching a page against it yields the article's slots.
+keep their article, one place for each of their templates, and matching a page
+against it yields the article's slots.
 """
 
 from __future__ import annotations
@@ -105,22 +106,36 @@ def aligned(wrapper: list, other: list) -> list:
     return out
 
 
-def article_place(wrapper: list) -> tuple[int, int]:
-    """First and last item of the wrapper's article; the whole wrapper if none stands out."""
-    flat = [json.dumps(item) for item, _ in wrapper]
-    for kind in MAIN:
-        for i, (item, _) in enumerate(wrapper):
-            if isinstance(item, str) and re.match(kind, item) and not beside(item):
-                name, depth = item.split(".")[0], 0
-                for j in range(i, len(wrapper)):
-                    token = wrapper[j][0]
-                    depth += isinstance(token, str) and (token.split(".")[0] == name) - (token == f"/{name}")
-                    if depth == 0:
-                        return i, j
-                return i, len(wrapper) - 1
-            if isinstance(item, list) and re.search(rf'"{kind}', flat[i]):
-                return i, i
-    return 0, len(wrapper) - 1
+def article_places(wrapper: list) -> list[int]:
+    """Items of the wrapper that may begin an article, the most telling first.
+
+    Pages of other templates keep theirs at other items, so all of them count.
+    """
+    found = []
+    for i, (item, _) in enumerate(wrapper):
+        ranks = [rank for token in opened(item) for rank, kind in enumerate(MAIN)
+                 if re.match(kind, token) and not beside(token)]
+        found += [(min(ranks), i)] if ranks else []
+    return [i for _, i in sorted(found)]
+
+
+def opened(item) -> Iterator[str]:
+    """The tokens of an item, those of its repeated groups too."""
+    if isinstance(item, str):
+        yield item
+    else:
+        for part in item[1]:
+            yield from opened(part)
+
+
+def element_end(tokens: list[str], start: int) -> int:
+    """The place after the element that opens at ``start``; the page's end if nothing closes it."""
+    name, depth = tokens[start].split(".")[0], 0
+    for at in range(start, len(tokens)):
+        depth += (tokens[at].split(".")[0] == name) - (tokens[at] == f"/{name}")
+        if depth == 0:
+            return at + 1
+    return len(tokens)
 
 
 def beside(token: str) -> bool:
@@ -130,10 +145,10 @@ def beside(token: str) -> bool:
 
 
 @lru_cache(4096)
-def laid_out(wrapper: str) -> tuple[list, int, int]:
-    """The wrapper's items and the place of its article among them."""
+def laid_out(wrapper: str) -> tuple[list, list[int]]:
+    """The wrapper's items and the places of articles among them."""
     items = json.loads(wrapper)
-    return items, *article_place(items)
+    return items, article_places(items)
 
 
 def passed(item, tokens: list[str], places: set[int], step: int = 1) -> set[int]:
@@ -153,33 +168,40 @@ def passed(item, tokens: list[str], places: set[int], step: int = 1) -> set[int]
 def article_span(tokens: list[str], wrapper: str) -> tuple[int, int] | None:
     """First token of the article and the one after its last; None if the wrapper doesn't fit.
 
+    The article begins at the most telling of the wrapper's places that the page
+    has, and ends where the page closes it. Without any, it is the whole page.
     Each item takes as many tokens as it can. Only if that leads nowhere are the
     places worked out, from the end, from which the rest still fits. Both take
     time in proportion to items times tokens, however ambiguous the wrapper is.
     """
-    items, first, last = laid_out(wrapper)
+    items, places = laid_out(wrapper)
 
-    def walk(fitting: list[set[int]] | None) -> tuple[int, int] | None:
-        at = start = end = 0
+    def walk(fitting: list[set[int]] | None) -> list[int] | None:
+        bounds = [0]
         for i, (item, optional) in enumerate(items):
-            start = at if i == first else start
+            at = bounds[-1]
             after = passed(item, tokens, {at})
             after = after & fitting[i + 1] if fitting else after
             if not after and not optional:
                 return None
-            at = max(after, default=at)
-            end = at if i == last else end
-        return (start, end) if at == len(tokens) else None
+            bounds.append(max(after, default=at))
+        return bounds if bounds[-1] == len(tokens) else None
 
-    span = walk(None)
-    if span is None:
+    bounds = walk(None)
+    if bounds is None:
         fitting = [{len(tokens)}]
         for item, optional in reversed(items):
             before = passed(item, tokens, fitting[-1], -1)
             fitting.append(before | fitting[-1] if optional else before)
         fitting.reverse()
-        span = walk(fitting) if 0 in fitting[0] else None
-    return span
+        bounds = walk(fitting) if 0 in fitting[0] else None
+    if bounds is None:
+        return None
+    for i in places:
+        start, end = bounds[i:i + 2]
+        if start < end:
+            return start, element_end(tokens, start) if isinstance(items[i][0], str) else end
+    return 0, len(tokens)
 
 
 def wrapper_of(tokens: list[tuple[str, str]]) -> str:

@@ -28,6 +28,17 @@ def test_articles_with_and_without_semantic_tags(spark):
     assert page_texts(frame.limit(0)).collect() == []
 
 
+def test_each_template_of_a_host_keeps_its_own_article(spark):
+    inner = ["<p>a<p>b<h2>c</h2><p>d", "<h2>e</h2><ul><li>f</ul>", "<p>g", "<h2>h</h2><p>i<h2>j</h2><p>k<p>l"]
+    frames = ["<article>{}</article>", "<div class=post-content>{}</div>", "<main>{}</main>", "{}"]
+    rows = [(10 * i + j, None, f"<body><nav>menu</nav>{frame.format(text)}<footer>end</footer></body>")
+            for i, frame in enumerate(frames) for j, text in enumerate(inner)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()}
+    texts = ["a\nb\nc\nd", "e\nf", "g", "h\ni\nj\nk\nl"]
+    assert got == {10 * i + j: text for i in range(4) for j, text in enumerate(texts)}
+
+
 def test_wrappers_fold_repeats_and_make_differences_optional():
     one = [[x, False] for x in folded(["article", "p", "#", "p", "#", "/article"])]
     two = [[x, False] for x in folded(["nav", "article", "p", "#", "/article"])]
