@@ -29,21 +29,37 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)> | <[!?/][^>]*>
     | <(?:[a-z/!][^<>]*)\Z""", re.S | re.I | re.X)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt "
              "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
 ENDLESS = set("p li dt dd tr td th thead tbody tfoot option".split())  # closed by what follows
-BESIDE = set("nav header footer aside form button select textarea menu dialog head title figcaption".split())
+BESIDE = set("nav header footer aside form button select textarea menu dialog head title".split())
 BESIDE_NAMES = set("ad ads adbox advert advertisement banner breadcrumb breadcrumbs comment comments cookie "
                    "cookies consent footer form header masthead menu nav navbar navigation newsletter notice "
                    "popup promo related replies reply share sharing sidebar social sponsor sponsored "
                    "subscribe toolbar widget".split())
-MAIN = [r"article\b", r"main\b", r"\w+\..*\b(article|content|entry|main|post|story)\b", r"body\b"]
+#: Words that say where or how an element stands, not what it is: "site-header", "comment-list".
+LAYOUT = set("area bar block body bottom box button buttons column container content desktop global inner item "
+             "items left link links list main mobile page panel post posts primary right row secondary section "
+             "site slot text top wrap wrapper".split())
+MAIN_NAMES = set("article content entry main post story".split())
 SLOT, UNIT = "#", 8  # UNIT: tokens in a repeated group at most, groups in it counting as one
 SPREAD = 64          # tasks that align the streams of one host at first
 
 
+def names(element: str, attributes: str) -> list[str]:
+    """The element's classes, roles and id, each as its words joined by hyphens.
+
+    The id of a heading is an anchor made from its text, so it doesn't count.
+    """
+    found = set()
+    for kind, *values in NAMES.findall(attributes):
+        if kind.lower() != "id" or not re.fullmatch("h[1-6]", element):
+            found |= {"-".join(re.findall("[a-z]+", name)) for name in "".join(values).lower().split()}
+    return sorted(found - {""})
+
+
 def stream(html: str | None) -> list[tuple[str, str]]:
     """(token, text) of the page: opening tags with their names, closing tags, text slots."""
     html, tokens, parts, at = html or "", [], [], 0
@@ -67,8 +83,7 @@ def stream(html: str | None) -> list[tuple[str, str]]:
             if name not in ENDLESS:
                 tokens.append((f"/{name}", ""))
             continue
-        words = re.findall(r"[a-z]+", " ".join(map("".join, NAMES.findall(tag["rest"]))).lower())
-        tokens.append((".".join([name, *sorted(set(words))]), ""))
+        tokens.append((".".join([name, *names(name, tag["rest"])]), ""))
     parts.append(html[at:])
     flush()
     return tokens
@@ -113,8 +128,7 @@ def article_places(wrapper: list) -> list[int]:
     """
     found = []
     for i, (item, _) in enumerate(wrapper):
-        ranks = [rank for token in opened(item) for rank, kind in enumerate(MAIN)
-                 if re.match(kind, token) and not beside(token)]
+        ranks = [rank for rank in map(article_rank, opened(item)) if rank is not None]
         found += [(min(ranks), i)] if ranks else []
     return [i for _, i in sorted(found)]
 
@@ -138,10 +152,31 @@ def element_end(tokens: list[str], start: int) -> int:
     return len(tokens)
 
 
+def made_of(name: str, telling: set[str]) -> bool:
+    """Whether the whole name says one of ``telling``: beyond it, only words of layout."""
+    words = set(name.split("-"))
+    return not words.isdisjoint(telling) and words <= telling | LAYOUT
+
+
+@lru_cache(1 << 16)
 def beside(token: str) -> bool:
     """Whether the element that opens here is no part of an article."""
-    name, *words = token.split(".")
-    return name in BESIDE or name != "body" and not BESIDE_NAMES.isdisjoint(words)
+    name, *names = token.split(".")
+    if name in BESIDE:
+        return True
+    return name not in ("body", "main") and MAIN_NAMES.isdisjoint(names) and any(
+        made_of(n, BESIDE_NAMES) for n in names)
+
+
+@lru_cache(1 << 16)
+def article_rank(token: str) -> int | None:
+    """How telling the element that opens here is as an article's, 0 being the most; None if it is none."""
+    name, *names = token.split(".")
+    if beside(token):
+        return None
+    if name in ("article", "main", "body"):
+        return {"article": 0, "main": 1, "body": 3}[name]
+    return 2 if any(made_of(n, MAIN_NAMES) for n in names) else None
 
 
 @lru_cache(4096)

@@ -39,6 +39,15 @@ def test_each_template_of_a_host_keeps_its_own_article(spark):
     assert got == {10 * i + j: text for i in range(4) for j, text in enumerate(texts)}
 
 
+def test_only_whole_names_drop_an_element():
+    for tag in ("article class='post comments-open'", "main class='no-sidebar'", "div class='content share-enabled'",
+                "div class='entry-content' id=post-12", "body class='header-image'"):
+        page = (f"<div class='site-header'>x</div><{tag}><h2 id='related-work'>a</h2><h2 id=comments>b</h2>"
+                f"<figure><figcaption>c</figcaption></figure><div class='share-buttons'>x</div><p>d"
+                f"<ul class='comment-list' id=comments-3><li>x</ul></{tag.split()[0]}>")
+        assert article(page, None) == "a\nb\nc\nd"
+
+
 def test_wrappers_fold_repeats_and_make_differences_optional():
     one = [[x, False] for x in folded(["article", "p", "#", "p", "#", "/article"])]
     two = [[x, False] for x in folded(["nav", "article", "p", "#", "/article"])]
