@@ -13,7 +13,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -36,17 +36,18 @@ def encoder(path: str) -> tiktoken.Encoding:
 
     Its vocabulary spells bytes as printable characters: printable Latin-1
     stands for itself, every other byte for a character from U+0100 on. Ids
-    follow the order of the merges, which is all that encoding needs.
+    follow the order of the merges, which is all that encoding needs. The file's
+    added tokens, such as an end mark, are found in texts before anything else.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i
              for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, size: int, end: int) -> DataFrame:
@@ -56,7 +57,7 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, size: int, end:
     what is left over, the others are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode_ordinary
+        encode = partial(encoder(tokenizer).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc, body in zip(batch["_key"], batch["text"], strict=True):

@@ -67,7 +67,8 @@ def tokenizer():
 
 
 TEXTS = [(1, None), (2, ""), (3, "Hello  world\n\n it's 12,345 日本 \U0001f600"), (4, "a b c " * 3000),
-         (5, "short"), (6, "short"), (7, "x" * 5000), (8, "fits " * 1023)] + [(20 + i, "word " * i) for i in range(60)]
+         (5, "short"), (6, "short"), (7, "x" * 5000), (8, "fits " * 1023),
+         (9, "one <|endoftext|> two<|endoftext|><|endoftext|>\n <|endoftext"), (10, "<|endoftext|>")] + [(20 + i, "word " * i) for i in range(60)]
 
 
 def test_pieces_hold_the_tokenizer_s_ids_without_gaps(documents, tokenizer):
@@ -93,4 +94,4 @@ def test_pieces_hold_the_tokenizer_s_ids_without_gaps(documents, tokenizer):
 def test_encoder_reads_any_text_back(tokenizer):
     coder = encoder(tokenizer)
     for _, text in TEXTS:
-        assert coder.decode(coder.encode_ordinary(text or "")) == (text or "")
+        assert coder.decode(coder.encode(text or "", allowed_special="all")) == (text or "")
