@@ -1,7 +1,8 @@
 """Chat formatting in windows of a token budget.
 
-Running sums of turn tokens cut each conversation into spans of whole turns.
-Every span becomes a training text of its own: the system turn first, then as
+Running sums of turn tokens deal each conversation into long parts, in which spans
+of whole turns are filled one after another, so no conversation has to fit in a
+task. Every span becomes a training text of its own: the system turn first, then as
 much of the preceding turns as the history allows, then the span. The loss mask
 covers the assistant texts of the span only, so each is a target exactly once.
 
@@ -23,6 +24,7 @@ START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: those of other common templates, which tokenizers may treat as special too.
 OPENING = r"([<\[])"
 REST = r"(?=\|im_start\|>|\|im_sep\|>|\|im_end\|>|\|endoftext\|>|/?s>|</?SYS>>|/?INST\])"
+PART = 16  # budgets of tokens whose windows are filled in one go
 
 
 def escaped(text: Column) -> Column:
@@ -38,6 +40,31 @@ def estimated_tokens(role: Column, text: Column) -> Column:
     return F.ceil((F.octet_length(role) + F.octet_length(text)) / 4) + 4
 
 
+def window_starts(turns: Column, rules: Column, budget: int, history: int) -> Column:
+    """Where windows begin among ``turns``, and how many tokens before that they repeat.
+
+    A window takes turns until the next one doesn't fit. If it begins with an
+    answer, the turn before that is repeated even beyond ``history``, if both fit.
+    """
+    room = F.lit(budget) - rules
+    state = lambda *values: F.struct(*(v.alias(n) for v, n in zip(values, ("starts", "used", "room", "last"), strict=True)))
+    number = lambda value: F.lit(value).cast("long")
+
+    def filled(s: Column, t: Column) -> Column:
+        free = F.greatest(number(0), room - t["weight"])
+        asked = F.when(t["answer"] & (s["last"] <= free), s["last"]).otherwise(number(0))
+        reach = F.when(t["before"] == 0, number(0)).otherwise(F.least(F.greatest(number(history), asked), free))
+        start = F.struct(t["before"].alias("begin"), reach.alias("reach"))
+        return (F.when(t["earlier"], state(s["starts"], s["used"], s["room"], t["weight"]))
+                .when(s["used"] + t["weight"] <= s["room"],
+                      state(s["starts"], s["used"] + t["weight"], s["room"], t["weight"]))
+                .otherwise(state(F.concat(s["starts"], F.array(start)), t["weight"],
+                                 F.greatest(room - reach, t["weight"]), t["weight"])))
+
+    none = F.array().cast("array<struct<begin:bigint,reach:bigint>>")
+    return F.aggregate(turns, state(none, number(0), number(-1), number(0)), filled, lambda s: s["starts"])
+
+
 def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", tokens: str | None = None, budget: int = 2048,
                  history: int = 512) -> DataFrame:
@@ -48,9 +75,10 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     ``tokens`` names a column with the tokens of each turn; without it they are
     estimated. A window stays within ``budget`` unless a turn is longer by
     itself; turns are never cut. The first system turn is repeated in every
-    later window, other turns as far as ``history`` tokens reach. Turns are
-    ordered by number, then by role and text. A null role or text is empty, and
-    turns with a null conversation form one conversation.
+    later window, other turns as far as ``history`` tokens reach, and the turn
+    before an answer that begins a window whenever both fit. Turns are ordered
+    by number, then by role and text. A null role or text is empty, and turns with
+    a null conversation form one conversation.
     """
     # A structure, so that the null conversation equals itself in joins.
     rows = turns.select(
@@ -68,20 +96,29 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
             .withColumn("system", F.coalesce(F.col("at") == F.col("rules_at"), F.lit(False)))
             .withColumn("weight", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
             .withColumn("before", F.col("at") - after_rules))
-    # Turns that begin in the same half of the room left fit together, if each fits in a
-    # half. A larger turn stands alone: the next one begins in a later half anyway.
-    half = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.coalesce("rules", F.lit(0))) / 2))
-    rows = rows.withColumn("window", 2 * F.floor(F.col("before") / half) + (F.col("weight") > half).cast("int"))
+    part = lambda place: F.floor(place / (PART * budget))
+    rows = rows.withColumn("part", part(F.col("before")))
+    # The last turn of a part is known to the next one too, whose first answer may need it.
+    known = F.array_distinct(F.array("part", part(F.col("before") + F.col("weight"))))
+    sizes = rows.where("weight > 0").select("*", F.explode(known).alias("in_part")).groupBy("_conv", "in_part").agg(
+        F.max(F.coalesce("rules", F.lit(0))).alias("rules"), F.sort_array(F.collect_list(F.struct(
+            "before", "weight", (F.col("role") == "assistant").alias("answer"),
+            (F.col("in_part") > F.col("part")).alias("earlier")))).alias("turns"))
+    starts = saved(sizes.select(F.col("_conv").alias("conv"), "in_part", window_starts(
+        F.col("turns"), F.col("rules"), budget, history).alias("starts")))
     columns = ["_conv", "window", "at", "role", "body", "system"]
-    rows = saved(rows.select(*columns, "before"))
+    begun = F.filter("starts", lambda s: s["begin"] <= F.col("before"))
+    rows = saved(rows.join(broadcast_if_small(starts, "50 + 20 * size(starts)"), (F.col("_conv") == F.col("conv")) & (
+        F.col("part") == F.col("in_part")), "left").withColumn(
+        "window", F.coalesce(F.array_max(begun)["begin"], "before")).select(*columns, "before"))
 
     # Small rows against whole turns: where they fit in memory, no text is moved for them.
-    spans = saved(rows.groupBy(F.col("_conv").alias("conv"), F.col("window").alias("later"))
-                  .agg(F.min("before").alias("begin")))
-    cell = lambda place: F.floor(place / max(1, history))
-    reach = spans.select("*", F.explode(F.sequence(cell(F.col("begin") - history), cell(F.col("begin")))).alias("cell"))
+    spans = starts.select("conv", F.inline("starts")).withColumn("later", F.col("begin"))
+    cell = lambda place: F.floor(place / max(1, history, budget // 4))
+    begin = F.col("begin") - F.col("reach")
+    reach = spans.select("*", F.explode(F.sequence(cell(begin), cell(F.col("begin")))).alias("cell"))
     same = (F.col("_conv") == F.col("conv")) & (F.col("later") > F.col("window"))
-    near = same & (cell(F.col("before")) == F.col("cell")) & (F.col("before") >= F.col("begin") - history)
+    near = same & (cell(F.col("before")) == F.col("cell")) & (F.col("before") >= begin)
     recent = rows.where(~F.col("system")).join(broadcast_if_small(reach, "100"), near)
     rules = rows.where("system").join(spans, same)
     again = recent.select(*columns, "later").union(rules.select(*columns, "later")).withColumn(

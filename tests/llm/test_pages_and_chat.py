@@ -1,6 +1,7 @@
 """Page wrappers and chat windows, on pages and turns made up for these tests."""
 
 import json
+import random
 import re
 
 from hypothesis import given, settings
@@ -100,6 +101,23 @@ def test_windows_read_back_and_stay_within_budget(spark):
     assert chat_windows(turns(spark, [])).collect() == []
 
 
+def test_windows_are_filled_and_answers_keep_their_question(spark):
+    rng = random.Random(3)
+    size = {(1, 0): 600, (1, 1): 800, (2, 0): 900, (2, 1): 600, (2, 2): 600, (2, 3): 800}
+    size |= {(3, i): rng.choice([20, 300, 700, 1100, 1900]) for i in range(400)}
+    rows = [(c, i, ("user", "assistant")[i % 2], f"t{i}", n) for (c, i), n in size.items()]  # made-up turns
+    windows = chat_windows(spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string, n long"), tokens="n").collect()
+    held = {(w.conv_id, w.window): [int(i) for i in re.findall(r"t(\d+)<", w.text)] for w in windows}
+    assert held[1, 0] == [0, 1]
+    for w in windows:
+        turns = held[w.conv_id, w.window]
+        first = turns[w.repeated]
+        assert sum(size[w.conv_id, i] for i in turns) <= 2048
+        if first % 2 and size[w.conv_id, first - 1] + size[w.conv_id, first] <= 2048:
+            assert first - 1 in turns
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.text(alphabet="<\\|s>/[]INTYim_ende", max_size=12), max_size=60))
 def test_escapes_are_reversible(spark, parts):
