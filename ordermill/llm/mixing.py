@@ -78,22 +78,19 @@ def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
         F.col("_key").alias(key), "size", "source_size", "target", "taken")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word, with the white space between."""
-    starts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    skipped = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.array_join(F.slice(starts, F.lit(1), (count + skipped).cast("int")), "")
-
-
 def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents of the mix with all their columns: repeated ones as further
-    rows, and the document that the end of the budget cuts with the words taken."""
+    """The documents of the mix with all their columns, repeated ones as further rows.
+
+    Texts stay whole: the document that a source has in service when the budget
+    ends is kept if at least half of it is served by then, or if the source has
+    no other in the mix. So a source misses its target by half a document at
+    most, unless a single one is longer than that target.
+    """
+    only = (F.col("taken") < F.col("size")) & (F.col("taken") == F.round("target"))
+    copies = F.when(only, 1).otherwise(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int")
     taken = mixed(docs, key, text, **options).where("taken > 0").select(
-        F.col(key).alias("_key"), F.col("size").alias("_size"), F.explode(F.expr(
-            "transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))"
-        )).alias("_words"))
-    body = F.when(F.col("_words") < F.col("_size"), first_words(F.col(text), F.col("_words"))).otherwise(F.col(text))
-    return docs.join(taken, F.col(key) == F.col("_key")).withColumn(text, body).select(docs.columns)
+        F.col(key).alias("_key"), F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy"))
+    return docs.join(taken, F.col(key) == F.col("_key")).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -31,13 +31,19 @@ def test_mix_meets_targets_and_is_repeatable(documents):
     assert {r.doc_id: r.taken for r in again} == {i: r.taken for i, r in got.items()}
 
 
-def test_mixture_returns_the_words_taken(documents):
-    docs = documents(ROWS)
-    taken = {r.doc_id: r.taken for r in mixed(docs).collect() if r.taken}
-    words, rows = defaultdict(int), mixture(docs)
-    for row in rows.collect():
-        words[row.doc_id] += len(row.text.split(" ")) - 1 if row.text.endswith(" ") else len(row.text.split())
-    assert rows.columns == docs.columns and words == taken
+def test_mixture_holds_whole_documents_near_the_targets(documents):
+    docs = documents([*ROWS, (950, "long " * 5000, "s9")])
+    text = {r.doc_id: r.text for r in docs.collect()}
+    plan, rows = {r.doc_id: r for r in mixed(docs).collect()}, mixture(docs)
+    got = rows.collect()
+    assert rows.columns == docs.columns and all(r.text == text[r.doc_id] for r in got)
+    copies = Counter(r.doc_id for r in got)
+    assert all(abs(copies[i] * r.size - r.taken) <= r.size / 2 for i, r in plan.items() if i != 950)
+    assert copies[950] >= 1
+    words = defaultdict(int)
+    for row in got:
+        words[row.source] += plan[row.doc_id].size
+    assert all(abs(words[r.source] - plan[r.doc_id].target) <= 21 for r in got if r.source != "s9")
     assert mixed(documents([])).collect() == [] and mixture(documents([(1, None), (2, "")])).collect() == []
 
 
