@@ -46,26 +46,33 @@ def append_totals(store: TableStore, group: str, new_rows: DataFrame,
                   key: str = "order_id") -> int:
     """Append ``new_rows`` to the stored table of ``group`` and return its new size.
 
-    The batch is written to an unpublished folder first and checked from
-    there, so its plan runs once; on a collision nothing is published.
+    The batch is written to an unpublished folder first and checked from there, so its
+    plan runs once; on a collision nothing is published. If another writer changes the
+    table meanwhile, the batch is checked against what was added before it is published.
     """
     folders = store.write_version(group, {group: new_rows})
-    written = store.spark.read.parquet(
-        *[f"{store.location(group)}/{p}" for p in folders[group]])
-    keys = written.select(key)
-    bad = keys.groupBy(key).count().where("count > 1").select(key, F.lit("repeated").alias("reason"))
-    if store.exists(group):
-        stored = store.read(group).select(key)
-        bad = bad.unionByName(keys.join(stored, key, "left_semi").distinct()
-                              .withColumn("reason", F.lit("stored")))
-    refused = f"{group}_refused_keys"
-    listed = store.write_version(refused, {refused: bad})[refused][0]
-    location = f"{store.location(refused)}/{listed}"
-    counts = {r["reason"]: r["count"]
-              for r in store.spark.read.parquet(location).groupBy("reason").count().collect()}
-    if counts:
-        raise KeyCollision(group, counts.get("stored", 0), counts.get("repeated", 0), location)
-    store.add_folders(group, group, folders[group])
+    keys = store.read_version(group, folders)[group].select(key)
+    repeated = keys.groupBy(key).count().where("count > 1").select(key, F.lit("repeated").alias("reason"))
+    checked: set[str] = set()
+
+    def refuse_collisions(stored: list[str]) -> None:
+        bad, new = repeated, [part for part in stored if part not in checked]
+        if new:
+            held = store.read_version(group, {group: new})[group].select(key)
+            bad = bad.unionByName(keys.join(held, key, "left_semi").distinct()
+                                  .withColumn("reason", F.lit("stored")))
+        elif checked:
+            return
+        refused = f"{group}_refused_keys"
+        listed = store.write_version(refused, {refused: bad})
+        counts = {r["reason"]: r["count"] for r in
+                  store.read_version(refused, listed)[refused].groupBy("reason").count().collect()}
+        if counts:
+            raise KeyCollision(group, counts.get("stored", 0), counts.get("repeated", 0),
+                               f"{store.location(refused)}/{listed[refused][0]}")
+        checked.update(stored)
+
+    store.add_folders(group, group, folders[group], check=refuse_collisions)
     return store.read(group).count()
 
 

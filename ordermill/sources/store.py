@@ -14,18 +14,21 @@ Layout under ``root``::
 
 Commits are numbered and a number is given once, so of two writers at a time the
 second starts again from the first one's commit; the largest number is the newest.
-Files go through Hadoop's FileSystem API, so the root may be any file system
-the cluster can reach (HDFS, S3, ABFS, a shared mount). Old versions are kept;
-pruning them is left to the operator's retention policy.
+That needs a file system which refuses to rename a file to a name that is taken: HDFS,
+ABFS or a shared mount. On an object store without that, such as S3, all writes to one
+group must come from one job at a time. Old versions are kept; pruning them is left to
+the operator's retention policy.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,30 +40,34 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._io = jvm.org.apache.commons.io.IOUtils
+        self._context = jvm.org.apache.hadoop.fs.FileContext
+        self._rename_option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
 
     # -- file system helpers -------------------------------------------------
     def _fs(self, path: str):
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
-    def _write_text(self, path: str, text: str) -> bool:
-        """Create ``path`` atomically: write a hidden file, then rename it.
-
-        False if ``path`` exists already; it is then left as it is.
-        """
-        tmp = path.rsplit("/", 1)
-        tmp = f"{tmp[0]}/.{tmp[1]}.{uuid.uuid4().hex}.tmp"
-        fs, tp = self._fs(tmp)
-        out = fs.create(tp, False)
+    def _create_text(self, path: str, text: str) -> bool:
+        """Create ``path`` whole and in one step; False if it exists, which leaves it as it is."""
+        fs, dest = self._fs(path)
+        part = self._Path(dest.getParent(), f".{dest.getName()}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(part, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        _, dest = self._fs(path)
-        if not fs.exists(dest) and fs.rename(tp, dest):
+        try:
+            if fs.getScheme() == "file":  # here a rename would replace the other file
+                os.link(part.toUri().getPath(), dest.toUri().getPath())
+                fs.delete(part, False)
+            else:
+                options = self.spark.sparkContext._gateway.new_array(self._rename_option, 0)
+                self._context.getFileContext(dest.toUri(), self._conf).rename(part, dest, options)
             return True
-        fs.delete(tp, False)
-        if not fs.exists(dest):
-            raise OSError(f"could not publish {path}")
-        return False
+        except (OSError, Py4JJavaError):
+            fs.delete(part, False)
+            if not fs.exists(dest):
+                raise
+            return False
 
     def _read_text(self, path: str) -> str:
         fs, p = self._fs(path)
@@ -117,18 +124,22 @@ class TableStore:
     def commit(self, group: str, folders: dict[str, list[str]], meta: dict | None = None,
                keep_others: bool = False) -> None:
         """Make the named folders the current tables of ``group`` in one step."""
-        self._commit_next(group, lambda info: {
+        self.change(group, lambda info: {
             "tables": {**(info["tables"] if keep_others else {}), **folders}, "meta": meta or {}})
 
-    def _commit_next(self, group: str, change: Callable[[dict], dict]) -> None:
-        """Commit what ``change`` makes of the newest commit, again if another came first."""
+    def change(self, group: str, change: Callable[[dict], dict]) -> None:
+        """Commit what ``change`` makes of the newest commit, ``{"tables": ..., "meta": ...}``.
+
+        If another writer commits first, ``change`` is called again with that commit, so
+        what it checks still holds when its result appears. An error in it commits nothing.
+        """
         done = False
         while not done:
             commits = self._commits(group)
             newest = (json.loads(self._read_text(f"{self.root}/{group}/_commits/{commits[-1]}"))
                       if commits else {"tables": {}, "meta": {}})
             number = int(commits[-1][:20]) + 1 if commits else 1
-            done = self._write_text(f"{self.root}/{group}/_commits/{number:020d}.json",
+            done = self._create_text(f"{self.root}/{group}/_commits/{number:020d}.json",
                                     json.dumps(change(newest), sort_keys=True))
 
     def publish(self, group: str, frames: dict[str, DataFrame], meta: dict | None = None) -> None:
@@ -139,11 +150,19 @@ class TableStore:
         """Add ``df`` as a further folder of ``table``; earlier folders stay."""
         self.add_folders(group, table, self.write_version(group, {table: df})[table], meta)
 
-    def add_folders(self, group: str, table: str, folders: list[str], meta: dict | None = None) -> None:
-        """Commit written folders as further parts of ``table``."""
-        self._commit_next(group, lambda info: {
-            "tables": {**info["tables"], table: info["tables"].get(table, []) + folders},
-            "meta": {**info["meta"], **(meta or {})}})
+    def add_folders(self, group: str, table: str, folders: list[str], meta: dict | None = None,
+                    check: Callable[[list[str]], None] | None = None) -> None:
+        """Commit written folders as further parts of ``table``.
+
+        ``check`` gets the parts that the table has at that moment, and refuses by an error.
+        """
+        def added(info: dict) -> dict:
+            stored = info["tables"].get(table, [])
+            if check:
+                check(stored)
+            return {"tables": {**info["tables"], table: stored + folders}, "meta": {**info["meta"], **(meta or {})}}
+
+        self.change(group, added)
 
     def paths(self, group: str, table: str) -> list[str]:
         info = self.commit_info(group)

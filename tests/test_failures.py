@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 from pyspark.sql import functions as F
@@ -69,10 +71,40 @@ def test_refused_append_lists_every_colliding_key(spark, tmp_path):
     assert error.value.stored == 35 and listed.count() == 35 and store.read("order_totals").count() == 40
 
 
+@pytest.mark.parametrize("others, stored", [("order_id <= 10", None), ("order_id > 10", 20)])
+def test_keys_appended_meanwhile_are_refused(spark, tmp_path, others, stored):
+    store = TableStore(spark, str(tmp_path))
+    t = shop(spark, 20)
+    both = totals.order_totals(t["order_headers"], t["order_items"])
+    create, raced = store._create_text, []
+
+    def late(path, text):
+        if not raced:  # between the check of the keys and the commit
+            raced.append(1)
+            upkeep.append_totals(TableStore(spark, str(tmp_path)), "order_totals", both.where(others))
+        return create(path, text)
+
+    store._create_text = late
+    if stored:
+        assert upkeep.append_totals(store, "order_totals", both.where("order_id <= 10")) == stored
+    else:
+        with pytest.raises(upkeep.KeyCollision, match="10 keys already stored"):
+            upkeep.append_totals(store, "order_totals", both.where("order_id <= 10"))
+        assert store.read("order_totals").count() == 10
+
+
+def test_a_commit_number_is_given_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        taken = list(pool.map(lambda n: store._create_text(f"{tmp_path}/t/_commits/1.json", str(n)), range(40)))
+    assert taken.count(True) == 1
+    assert store._read_text(f"{tmp_path}/t/_commits/1.json") == str(taken.index(True))
+
+
 def test_two_appends_at_once_both_stay(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     first, second = (store.write_version("t", {"t": spark.range(n)})["t"] for n in (3, 4))
-    write, raced = store._write_text, []
+    write, raced = store._create_text, []
 
     def late(path, text):
         if not raced:  # another writer takes the number first
@@ -80,7 +112,7 @@ def test_two_appends_at_once_both_stay(spark, tmp_path):
             TableStore(spark, str(tmp_path)).add_folders("t", "t", second)
         return write(path, text)
 
-    store._write_text = late
+    store._create_text = late
     store.add_folders("t", "t", first)
     assert store.read("t").count() == 7
 
