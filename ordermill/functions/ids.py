@@ -76,3 +76,18 @@ def with_dense_id(df: DataFrame, order_cols: list[str], *, start: int = 0,
     )
     cols = [id_col] + [c for c in df.columns if c != id_col]
     return numbered.select(*cols)
+
+
+def renumbered(df: DataFrame, id_col: str = "id", bucket: int = 1 << 20) -> DataFrame:
+    """Close the gaps that dropped rows left in dense ids, keeping the order.
+
+    Dense ids cut the rows into equal buckets by themselves. ``df`` is read twice: once
+    for its ids alone, to count the buckets, and once to number their rows.
+    """
+    staged = df.withColumn(_BUCKET, F.floor(F.col(id_col) / bucket))
+    sizes = staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    # One row for every 2 ** 20 rows, so a single-task running sum is cheap.
+    offsets = sizes.select(_BUCKET, (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(id_col))
+    return (staged.withColumn(id_col, place).join(F.broadcast(offsets), _BUCKET)
+            .withColumn(id_col, F.col("_offset") + F.col(id_col)).select(*df.columns))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.ids import with_dense_id
+from ordermill.functions.ids import renumbered, with_dense_id
 from ordermill.functions.money import EXCLUDED_STATUS
 from ordermill.sources.schemas import STAGING_CLEAN, STAGING_RAW
 
@@ -79,11 +79,16 @@ def clean_lines(flagged: DataFrame) -> DataFrame:
 
 
 def staging_clean(flagged: DataFrame, *, start_id: int = 0) -> DataFrame:
-    """Valid rows without load_ts and is_valid, renumbered by order_item_id."""
+    """Valid rows without load_ts and is_valid, numbered by order_item_id."""
     return with_dense_id(clean_lines(flagged), ["order_item_id"],
                          start=start_id).select(*STAGING_CLEAN.columns)
 
 
+def renumbered_clean(raw: DataFrame) -> DataFrame:
+    """The same from stored staging_raw rows, whose own numbers give the order."""
+    return renumbered(raw.where(F.col("is_valid"))).select(*STAGING_CLEAN.columns)
+
+
 def live_headers(clean: DataFrame, excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
     """Distinct order fields of clean lines whose status is not exactly the excluded one."""
     return clean.where(F.col("order_status") != F.lit(excluded_status)).select(*HEADER_COLS).distinct()

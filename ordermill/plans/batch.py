@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 
 from ordermill.functions.money import EXCLUDED_STATUS, TAX_RATE, as_decimal
 from ordermill.operators import checks, staging, totals
-from ordermill.plans.audit import WriteRejected, check_and_commit
+from ordermill.plans.audit import check_and_commit
 from ordermill.sources.schemas import REPORTING_ORDERS, STAGING_CLEAN, STAGING_RAW
+from ordermill.sources.shared import saved
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import output_root, read_inputs
 
@@ -114,7 +115,7 @@ def finish_staging(raw: DataFrame, customers: DataFrame, order_totals: DataFrame
 
     Reporting reads no staging id, so it starts from the unnumbered clean lines.
     """
-    clean = staging.staging_clean(raw)
+    clean = staging.renumbered_clean(raw)
     report = staging.reporting_orders(staging.clean_lines(raw), customers, order_totals,
                                       params.excluded_status)
     return {"staging_clean": clean, "reporting_orders": report}
@@ -232,17 +233,6 @@ def run_batch(spark: SparkSession, inputs: dict[str, DataFrame], store: TableSto
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def fail_if_rejected(store: TableStore, summary: DataFrame) -> DataFrame:
-    """The summary of a run, or :class:`WriteRejected` if its staging write was rejected.
-
-    Schedulers call this after a run, so that the job itself fails.
-    """
-    row = summary.where((F.col("step") == "stage") & (F.col("metric") == "committed")).first()
-    if row is not None and row["value"] == 0:
-        raise WriteRejected("staging", store.read("staging_violations").collect())
-    return summary
-
-
 # -- jobs over a folder of input tables -----------------------------------------
 
 def order_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -264,10 +254,13 @@ def restart_order_batch(spark: SparkSession, source_dir: str, *, out_root: str |
 
 
 def check_mode(store: TableStore, mode: str) -> None:
-    """Raise :class:`StagingExists` if ``mode`` is 'refuse' and staging tables are stored."""
+    """Raise :class:`StagingExists` if ``mode`` is 'refuse' and staging tables are stored.
+
+    Tables that were only declared don't count.
+    """
     if mode not in ("refuse", "replace"):
         raise ValueError("mode must be 'refuse' or 'replace'")
-    if mode == "refuse" and store.exists("staging"):
+    if mode == "refuse" and store.exists("staging") and not store.meta("staging").get("declared"):
         found = sorted(store.commit_info("staging")["tables"])
         raise StagingExists("staging tables already stored: " + ", ".join(found))
 
@@ -301,22 +294,25 @@ class Tables(dict):
         return self[name]
 
 
-def order_tables(spark: SparkSession, source_dir: str,
-                 params: BatchParams = BatchParams()) -> Tables:
+def order_tables(spark: SparkSession, source_dir: str, params: BatchParams = BatchParams(),
+                 keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Tables:
     """Every batch output as a lazy frame, for reading single steps without writing.
 
+    What several steps read, the order totals and the staging lines, goes through
+    ``keep``; with ``saved`` each is computed once.
+
     The staging lines are not numbered: whoever reads them here counts or
     joins them and never looks at their ids.
     """
     read = lambda name: lambda t: read_inputs(spark, source_dir, (name,))[name]
     return Tables({
         **{name: read(name) for name in ("customers", "order_headers", "order_items")},
-        "order_totals": lambda t: totals.order_totals(
-            t["order_headers"], t["order_items"], params.tax_rate),
+        "order_totals": lambda t: keep(totals.order_totals(
+            t["order_headers"], t["order_items"], params.tax_rate)),
         "daily_order_summary": lambda t: totals.daily_summary(
             t["order_headers"], t["order_totals"], params.excluded_status),
-        "staging_raw": lambda t: staging.flag_invalid(staging.flatten_lines(
-            t["order_headers"], t["order_items"], params.load_ts)),
+        "staging_raw": lambda t: keep(staging.flag_invalid(staging.flatten_lines(
+            t["order_headers"], t["order_items"], params.load_ts))),
         "staging_clean": lambda t: staging.clean_lines(t["staging_raw"]),
         "reporting_orders": lambda t: staging.reporting_orders(
             t["staging_clean"], t["customers"], t["order_totals"], params.excluded_status),
@@ -328,6 +324,6 @@ def validation_report(spark: SparkSession, source_dir: str,
                       out_root: str | None = None) -> DataFrame:
     """Run the six checks over the batch outputs and publish the report."""
     report = checks.validate(spark, checks.batch_checks(
-        order_tables(spark, source_dir, params), params.excluded_status))
+        order_tables(spark, source_dir, params, saved), params.excluded_status))
     return _publish_one(batch_store(spark, out_root), "validation_report", report,
                         {"source": source_dir, **params.as_meta()})

@@ -62,7 +62,7 @@ def flag_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.staging_clean(flag_invalid_lines(spark, source_dir))
+    return staging.staging_clean(batch.order_tables(spark, source_dir, P)["staging_raw"])
 
 
 def reporting_orders(spark: SparkSession, source_dir: str) -> DataFrame:

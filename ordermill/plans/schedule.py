@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans import batch, seeding
-from ordermill.plans.audit import WriteRejected
+from ordermill.plans.audit import WriteRejected, fail_if_rejected
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import output_root
 
@@ -23,7 +23,7 @@ def run_outcome(store: TableStore, run: Callable[[], DataFrame]) -> tuple[str, i
     """
     outcome, violations = "committed", 0
     try:
-        batch.fail_if_rejected(store, run())
+        fail_if_rejected(store, run())
     except batch.StagingExists:
         outcome = "refused"
     except WriteRejected as error:

@@ -37,6 +37,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark._jvm
+        self._written: set[str] = set()
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._io = jvm.org.apache.commons.io.IOUtils
@@ -112,10 +113,19 @@ class TableStore:
         folders = {}
         for name, df in frames.items():
             rel = f"v-{version}/{name}"
+            self._written.add(f"{self.root}/{group}/{rel}")
             df.write.mode("errorifexists").parquet(f"{self.root}/{group}/{rel}")
             folders[name] = [rel]
         return folders
 
+    def discard(self, group: str, folders: dict[str, list[str]]) -> None:
+        """Delete folders that this store object wrote and that were never published."""
+        for path in {f"{self.root}/{group}/{rel}" for parts in folders.values() for rel in parts} & self._written:
+            fs, folder = self._fs(path)
+            fs.delete(folder, True)
+            if not fs.listStatus(folder.getParent()):
+                fs.delete(folder.getParent(), False)
+
     def read_version(self, group: str, folders: dict[str, list[str]]) -> dict[str, DataFrame]:
         """Tables that :meth:`write_version` wrote, published or not."""
         return {name: self.spark.read.parquet(*[f"{self.location(group)}/{part}" for part in parts])

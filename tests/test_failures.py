@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import checks, totals
 from ordermill.plans import batch, seeding, upkeep
-from ordermill.plans.audit import WriteRejected
+from ordermill.plans.audit import WriteRejected, fail_if_rejected
 from ordermill.sources.schemas import INPUT_TABLES
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import SchemaMismatch, read_table
@@ -56,7 +56,7 @@ def test_rejected_staging_fails_the_job_and_keeps_the_violations(spark, tmp_path
     store = TableStore(spark, str(tmp_path))
     summary = batch.run_batch(spark, shop(spark, 3, quantity=None), store)
     with pytest.raises(WriteRejected, match="quantity"):
-        batch.fail_if_rejected(store, summary)
+        fail_if_rejected(store, summary)
     assert store.read("staging_violations").count() and not store.exists("staging")
 
 
