@@ -70,21 +70,22 @@ def summarize_days(order_days: DataFrame) -> DataFrame:
 
 
 def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, tax_rate=TAX_RATE,
-                     excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
-    """Lines, units and taxed revenue of live orders per UTC month and product category.
+                     excluded_status: str = EXCLUDED_STATUS, period: str = "month") -> DataFrame:
+    """Lines, units and taxed revenue of live orders per UTC ``period`` (month or date) and product category.
 
     Categories that differ only in case or in white space at their ends are one. Lines
-    are summed per month and product before they meet the products, so a best seller
-    brings one row a month to that join.
+    are summed per period and product before they meet the products, so a best seller
+    brings one row a period to that join.
     """
-    months = orders.where(is_live(F.col("status"), excluded_status)).select(
-        F.col("id").alias("order_id"), F.trunc("created_at", "month").alias("month"))
-    per_product = items.join(months, "order_id").groupBy("month", "product_id").agg(
+    when = F.to_date("created_at") if period == "date" else F.trunc("created_at", period)
+    dated = orders.where(is_live(F.col("status"), excluded_status)).select(
+        F.col("id").alias("order_id"), when.alias(period))
+    per_product = items.join(dated, "order_id").groupBy(period, "product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("cents"))
     categories = products.dropDuplicates(["id"]).select(
         F.col("id").alias("product_id"),
         F.lower(F.trim("category", F.lit(" \t\r\n"))).alias("category"))
-    return per_product.join(categories, "product_id", "left").groupBy("month", "category").agg(
+    return per_product.join(categories, "product_id", "left").groupBy(period, "category").agg(
         F.sum("lines").alias("line_count"), F.sum("units").alias("units"),
         taxed_revenue(F.sum("cents"), tax_rate).alias("revenue"))

@@ -25,7 +25,8 @@ OUTPUT_KEYS = {"order_totals": "order_id", "daily_order_summary": "date", "repor
 P = batch.BatchParams()
 
 
-def _reporting(orders: DataFrame, items: DataFrame, customers: DataFrame, money: DataFrame) -> DataFrame:
+def reporting_rows(orders: DataFrame, items: DataFrame, customers: DataFrame, money: DataFrame) -> DataFrame:
+    """The reporting table over order tables and their order totals ``money``."""
     lines = staging.flag_invalid(staging.flatten_lines(orders, items, P.load_ts))
     return staging.reporting_orders(staging.clean_lines(lines), customers, money, P.excluded_status)
 
@@ -40,7 +41,7 @@ def store_outputs(store: TableStore, tables: dict[str, DataFrame]) -> None:
     money = store.read_version(GROUP, folders)["order_totals"]
     folders |= store.write_version(GROUP, {
         "daily_order_summary": totals.daily_summary(orders, money, P.excluded_status),
-        "reporting_orders": _reporting(orders, items, tables["customers"], money)}, version)
+        "reporting_orders": reporting_rows(orders, items, tables["customers"], money)}, version)
     store.commit(GROUP, folders)
 
 
@@ -86,7 +87,7 @@ def apply_changes(store: TableStore, customers: DataFrame, header_log: DataFrame
         "daily_order_summary": kept_days.unionByName(
             totals.daily_summary(day_orders, money, P.excluded_status)),
         "reporting_orders": untouched("reporting_orders").select(old["reporting_orders"].columns).unionByName(
-            _reporting(orders, items, customers, money))}, version)
+            reporting_rows(orders, items, customers, money))}, version)
     store.commit(GROUP, folders)
 
 

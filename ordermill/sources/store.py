@@ -96,7 +96,10 @@ class TableStore:
         commits = self._commits(group)
         if not commits:
             return None
-        return json.loads(self._read_text(f"{self.root}/{group}/_commits/{commits[-1]}"))
+        return self._commit(group, commits[-1])
+
+    def _commit(self, group: str, name: str) -> dict:
+        return json.loads(self._read_text(f"{self.root}/{group}/_commits/{name}"))
 
     def exists(self, group: str, table: str | None = None) -> bool:
         info = self.commit_info(group)
@@ -119,13 +122,37 @@ class TableStore:
         return folders
 
     def discard(self, group: str, folders: dict[str, list[str]]) -> None:
-        """Delete folders that this store object wrote and that were never published."""
-        for path in {f"{self.root}/{group}/{rel}" for parts in folders.values() for rel in parts} & self._written:
+        """Delete those of ``folders`` that this store object wrote and no reader is given now."""
+        info = self.commit_info(group) or {"tables": {}}
+        current = {rel for parts in info["tables"].values() for rel in parts}
+        for path in {f"{self.root}/{group}/{rel}" for parts in folders.values() for rel in parts
+                     if rel not in current} & self._written:
             fs, folder = self._fs(path)
             fs.delete(folder, True)
             if not fs.listStatus(folder.getParent()):
                 fs.delete(folder.getParent(), False)
 
+    def rewrite(self, group: str, frames: dict[str, DataFrame]) -> list[str]:
+        """Replace some tables of ``group`` and delete their old files; the others stay.
+
+        Only files that this store object wrote are deleted. The folders of older runs that
+        held these tables are returned, for whoever may delete them.
+        """
+        old: dict[str, list[str]] = {}
+        folders = self.write_version(group, frames)
+
+        def swapped(info: dict) -> dict:
+            old.update({name: info["tables"].get(name, []) for name in frames})
+            return {**info, "tables": {**info["tables"], **folders}}
+
+        self.change(group, swapped)
+        self.discard(group, old)
+        older = [self._commit(group, name)["tables"] for name in self._commits(group)]
+        held = {rel for tables in older for name in frames for rel in tables.get(name, [])} - {
+            rel for parts in folders.values() for rel in parts}
+        exists = lambda path: self._fs(path)[0].exists(self._Path(path))
+        return sorted(path for path in (f"{self.root}/{group}/{rel}" for rel in held) if exists(path))
+
     def read_version(self, group: str, folders: dict[str, list[str]]) -> dict[str, DataFrame]:
         """Tables that :meth:`write_version` wrote, published or not."""
         return {name: self.spark.read.parquet(*[f"{self.location(group)}/{part}" for part in parts])
@@ -146,8 +173,7 @@ class TableStore:
         done = False
         while not done:
             commits = self._commits(group)
-            newest = (json.loads(self._read_text(f"{self.root}/{group}/_commits/{commits[-1]}"))
-                      if commits else {"tables": {}, "meta": {}})
+            newest = self._commit(group, commits[-1]) if commits else {"tables": {}, "meta": {}}
             number = int(commits[-1][:20]) + 1 if commits else 1
             done = self._create_text(f"{self.root}/{group}/_commits/{number:020d}.json",
                                     json.dumps(change(newest), sort_keys=True))

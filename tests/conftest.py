@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,12 @@ def data_dir():
     if not base:
         pytest.skip("TEST_DATA_DIR names no folder of test tables")
     return base
+
+
+@pytest.fixture(scope="module")
+def source_sql(data_dir):
+    """The smallest folder of test tables, and an SQL connection that sees them by name."""
+    folder, con = os.path.join(data_dir, "sf0.001"), duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-len('.parquet')]} AS SELECT * FROM read_parquet('{path}')")
+    return folder, con

@@ -6,13 +6,8 @@ results are compared row for row.
 
 from __future__ import annotations
 
-import decimal
-import glob
-import math
-import os
-
-import duckdb
 import pytest
+from sql_rows import comparable
 
 from ordermill.plans import changes, channel, cleansing, jobs, model, streams, upkeep
 from ordermill.plans.changes_sql import (APPLY_ORDER_CHANGES_SQL, COMPARE_BATCH_OUTPUTS_SQL,
@@ -62,33 +57,7 @@ SQL = {**reference_sql(), **channel_sql(), **model_sql(),
        "stream_daily_order_summary": ON_TIME_DAILY_SUMMARY_SQL}
 
 
-def _norm(v):
-    if v is None:
-        return (0, "")
-    if isinstance(v, bool):
-        return (1, str(v))
-    if isinstance(v, (int, decimal.Decimal)):
-        return (2, str(decimal.Decimal(v).normalize()))
-    if isinstance(v, float):
-        return (3, "nan" if math.isnan(v) else repr(round(v, 6)))
-    if hasattr(v, "isoformat"):
-        return (4, v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat())
-    return (5, str(v))
-
-
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    sf = os.path.join(data_dir, "sf0.001")
-    con = duckdb.connect()
-    for path in sorted(glob.glob(os.path.join(sf, "*.parquet"))):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return sf, con
-
-
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_equals_sql(spark, out_dir, tables, name):
-    sf, con = tables
-    got = sorted(tuple(_norm(v) for v in r) for r in JOBS[name](spark, sf).collect())
-    want = sorted(tuple(_norm(v) for v in r) for r in con.execute(SQL[name]).fetchall())
-    assert got == want
+def test_job_equals_sql(spark, out_dir, source_sql, name):
+    sf, con = source_sql
+    assert comparable(JOBS[name](spark, sf).collect()) == comparable(con.execute(SQL[name]).fetchall())
