@@ -9,7 +9,7 @@ overlap, so a cell holds a bounded number of them however long the text is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.sources.shared import saved
@@ -30,8 +30,15 @@ KINDS = [
 ]
 
 
+def identity(key: str, text: str) -> Column:
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+
+
 def matches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every accepted match: ``_key``, ``kind``, ``start`` and ``end`` in code points, end exclusive."""
+    """Every accepted match: ``_key``, ``kind``, ``start`` and ``end`` in code points, end exclusive.
+
+    ``_key`` is the document's key with a hash of its text, so that repeated rows give each match once.
+    """
     body = F.col("body")
 
     def found(kind, pattern, test):
@@ -42,10 +49,11 @@ def matches(docs: DataFrame, key: str, text: str) -> DataFrame:
             (test(hit) if test else F.lit(True)).alias("good")))
         return F.struct(F.lit(kind).alias("kind"), F.when(body.rlike(pattern), rows).alias("rows"))
 
-    parts = (docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    parts = (docs.select(identity(key, text).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
              .select("_key", F.explode(F.array(*[found(*k[:3]) for k in KINDS])).alias("part"))
              .select("_key", "part.kind", F.posexplode("part.rows").alias("at", "row"))
-             .where("row.width is not null"))
+             .where("row.width is not null")
+             .repartition("_key", "kind").dropDuplicates(["_key", "kind", "at"]))
     ends = F.expr("sum(row.gap + row.width) over (partition by _key, kind order by at "
                   "rows between unbounded preceding and current row)")
     return (parts.withColumn("end", ends).where("row.good")
@@ -75,16 +83,15 @@ def secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int
     """One row per document: ``key`` and ``spans``, an array of (start, rank, kind, end)
     in order of place and then of kind.
 
-    Offsets count code points. Null and empty texts have no spans. Rows with a
-    null key are left out; keys must be unique.
+    Offsets count code points. Null and empty texts have no spans. Repeated rows and rows
+    with a null key are scanned like any others.
     """
-    docs = docs.where(F.col(key).isNotNull())
     rank = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k[0], i)])
     spans = linked(saved(matches(docs, key, text)), scope).groupBy("_key").agg(F.sort_array(F.collect_list(
         F.struct("start", rank[F.col("kind")].alias("rank"), "kind", "end"))).alias("spans"))
-    everyone = docs.select(F.col(key))
+    everyone = docs.select(F.col(key), identity(key, text).alias("_doc"))
     none = F.array().cast(spans.schema["spans"].dataType)
-    return everyone.join(spans, F.col(key) == F.col("_key"), "left").select(
+    return everyone.join(spans, F.col("_doc").eqNullSafe(F.col("_key")), "left").select(
         key, F.coalesce("spans", none).alias("spans"))
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,12 @@ END_OF_TEXT = 2
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: Unicode's white space, in runs longer than the expression above can look back on.
+LONG_BLANK = re.compile("(?<![{0}])[{0}]{{10000,}}+".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
+
 @cache
-def encoder(path: str) -> tiktoken.Encoding:
+def encoder(path: str, pattern: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, in a faster implementation.
 
     Its vocabulary spells bytes as printable characters: printable Latin-1
@@ -47,7 +52,20 @@ def encoder(path: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i
              for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """The ids that ``tokenizers`` gives for ``text`` without special tokens around it."""
+    coder, ids, at = encoder(path), [], 0
+    for blank in LONG_BLANK.finditer(text):
+        # The last blank belongs to what follows, if that isn't the end or an added token.
+        after = text[blank.end():blank.end() + 100]
+        end = blank.end() - (after != "" and not after.startswith(tuple(coder.special_tokens_set)))
+        ids += coder.encode(text[at:blank.start()], allowed_special="all")
+        ids += encoder(path, r"[\s\S]++").encode_ordinary(text[blank.start():end])
+        at = end
+    return ids + coder.encode(text[at:], allowed_special="all")
 
 
 def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, size: int, end: int) -> DataFrame:
@@ -57,11 +75,10 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, size: int, end:
     what is left over, the others are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = partial(encoder(tokenizer).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc, body in zip(batch["_key"], batch["text"], strict=True):
-                ids = np.array([*encode(body or ""), end], "<u4")
+                ids = np.array([*token_ids(tokenizer, body or ""), end], "<u4")
                 bounds = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
