@@ -45,6 +45,7 @@ LAYOUT = set("area bar block body bottom box button buttons column container con
              "site slot text top wrap wrapper".split())
 MAIN_NAMES = set("article content entry main post story".split())
 SLOT, UNIT = "#", 8  # UNIT: tokens in a repeated group at most, groups in it counting as one
+LONGEST = 400        # items of a host's wrapper at most
 SPREAD = 64          # tasks that align the streams of one host at first
 
 
@@ -121,8 +122,8 @@ def aligned(wrapper: list, other: list) -> list:
     return out
 
 
-def article_places(wrapper: list) -> list[int]:
-    """Items of the wrapper that may begin an article, the most telling first.
+def article_places(wrapper: list) -> list[tuple[int, int]]:
+    """Items of the wrapper that may begin an article, with their ranks, the most telling first.
 
     Pages of other templates keep theirs at other items, so all of them count.
     """
@@ -130,7 +131,7 @@ def article_places(wrapper: list) -> list[int]:
     for i, (item, _) in enumerate(wrapper):
         ranks = [rank for rank in map(article_rank, opened(item)) if rank is not None]
         found += [(min(ranks), i)] if ranks else []
-    return [i for _, i in sorted(found)]
+    return sorted(found)
 
 
 def opened(item) -> Iterator[str]:
@@ -180,7 +181,7 @@ def article_rank(token: str) -> int | None:
 
 
 @lru_cache(4096)
-def laid_out(wrapper: str) -> tuple[list, list[int]]:
+def laid_out(wrapper: str) -> tuple[list, list[tuple[int, int]]]:
     """The wrapper's items and the places of articles among them."""
     items = json.loads(wrapper)
     return items, article_places(items)
@@ -200,11 +201,11 @@ def passed(item, tokens: list[str], places: set[int], step: int = 1) -> set[int]
     return found
 
 
-def article_span(tokens: list[str], wrapper: str) -> tuple[int, int] | None:
-    """First token of the article and the one after its last; None if the wrapper doesn't fit.
+def article_spans(tokens: list[str], wrapper: str) -> list[tuple[int, int]]:
+    """First token of each article and the one after its last; none if the wrapper doesn't fit.
 
-    The article begins at the most telling of the wrapper's places that the page
-    has, and ends where the page closes it. Without any, it is the whole page.
+    Articles begin at the most telling of the wrapper's places that the page has, and end
+    where the page closes them. Without any, the whole page is one.
     Each item takes as many tokens as it can. Only if that leads nowhere are the
     places worked out, from the end, from which the rest still fits. Both take
     time in proportion to items times tokens, however ambiguous the wrapper is.
@@ -231,12 +232,36 @@ def article_span(tokens: list[str], wrapper: str) -> tuple[int, int] | None:
         fitting.reverse()
         bounds = walk(fitting) if 0 in fitting[0] else None
     if bounds is None:
-        return None
-    for i in places:
+        return []
+    best, spans = None, []
+    for rank, i in places:
         start, end = bounds[i:i + 2]
-        if start < end:
-            return start, element_end(tokens, start) if isinstance(items[i][0], str) else end
-    return 0, len(tokens)
+        if start < end and best in (None, rank) and (not spans or start >= spans[-1][1]):
+            best = rank
+            spans.append((start, element_end(tokens, start) if isinstance(items[i][0], str) else end))
+    return spans or [(0, len(tokens))]
+
+
+def left_out(tokens: list[tuple[str, str]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts from ``start`` to ``end`` that belong to no article: menus, forms and the like.
+
+    An article keeps its own header, which holds its title. A form that holds most of the
+    text is the page's frame.
+    """
+    names, at = [t for t, _ in tokens], start
+    size = lambda a, b: sum(len(text) for _, text in tokens[a:b])
+    while at < end:
+        name = names[at].split(".")[0]
+        titled = name == "header" and names[start].split(".")[0] == "article"
+        if names[at] != SLOT and beside(names[at]) and not titled:
+            after = at + 1 if name in ENDLESS else min(element_end(names, at), end)
+            if name in ENDLESS:  # what follows closes it; its text comes first
+                after += after < end and names[after] == SLOT
+            if name != "form" or 2 * size(at, after) <= size(start, end):
+                yield at, after
+                at = after
+                continue
+        at += 1
 
 
 def wrapper_of(tokens: list[tuple[str, str]]) -> str:
@@ -247,18 +272,16 @@ def article(html: str | None, wrapper: str | None) -> str:
     """The text of the page's article; a page that its host's wrapper doesn't fit is its own wrapper."""
     tokens = stream(html)
     names = [t for t, _ in tokens]
-    start, end = (wrapper and article_span(names, wrapper)) or article_span(names, wrapper_of(tokens))
-    blocks, closing, depth, skip = [], "", 0, False
-    for token, text in tokens[start:end]:
-        name = token.split(".")[0]
-        if depth:
-            depth += (name == closing) - (token == f"/{closing}")
-        elif token == SLOT:
-            blocks += [] if skip else [text]
-        else:
-            skip = beside(token)
-            if skip and name not in ENDLESS:
-                closing, depth, skip = name, 1, False
+    spans = (wrapper and article_spans(names, wrapper)) or article_spans(names, wrapper_of(tokens))
+    if len(spans) > 1:  # one in a sidebar or the like is a teaser, unless all of them are
+        hidden = [part for part in left_out(tokens, 0, len(tokens))]
+        spans = [s for s in spans if not any(a <= s[0] < b for a, b in hidden)] or spans
+    blocks = []
+    for start, end in spans:
+        kept, parts = start, [*left_out(tokens, start, end), (end, end)]
+        for out, after in parts:
+            blocks += [text for token, text in tokens[kept:out] if token == SLOT]
+            kept = after
     return "\n".join(blocks)
 
 
@@ -280,7 +303,9 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
         wrappers = sorted(set(group["wrapper"]), key=lambda w: (len(w), w))
         total = json.loads(wrappers[0])
         for other in wrappers[1:]:
-            total = aligned(total, json.loads(other))
+            longer = aligned(total, json.loads(other))
+            # Pages of a shape that isn't taken in are their own wrappers.
+            total = longer if len(longer) <= LONGEST else total
         return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(total)]})
 
     shapes = rows.select("host", shape("html").alias("wrapper")).distinct()

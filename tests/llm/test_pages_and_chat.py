@@ -3,13 +3,14 @@
 import json
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordermill.llm.chat import chat_windows, escaped, read_back, unescaped
-from ordermill.llm.page_text import aligned, article, article_span, folded, page_texts
+from ordermill.llm.page_text import aligned, article, article_spans, folded, page_texts
 
 PAGE = ("<html><head><title>t</title><script>'</p>'</script></head><body><nav><ul><li>menu</ul></nav>{top}"
         "<{tag}><h1>Head &amp; line</h1><p>one <b>two</b>\n three<br>four<p>a < b &eacute;</p>"
@@ -40,6 +41,38 @@ def test_each_template_of_a_host_keeps_its_own_article(spark):
     assert got == {10 * i + j: text for i in range(4) for j, text in enumerate(texts)}
 
 
+def test_all_articles_of_a_page_count():
+    one, two = "<article><h2>a</h2><p>b<ul><li>c</ul></article>", "<article><p>d<table><tr><td>e</table><p>f</article>"
+    teaser = "<aside><article><p>teaser</article></aside>"
+    for page in (one + two, f"{teaser}<main>{one}<nav>x</nav>{two}</main>", f"<form>{one}{two}<button>ok</button></form>"):
+        assert article(f"<body>{page}</body>", None) == "a\nb\nc\nd\ne\nf"
+
+
+def test_a_form_around_the_page_is_its_frame():
+    assert article("<body><form><nav>x</nav><p>long text<p>more text<form><p>name</form></form></body>", None) == \
+        "long text\nmore text"
+    assert article("<body><p>long text<form><p>name</form></body>", None) == "long text"
+
+
+def test_an_article_keeps_its_title_in_a_header():
+    page = "<body><header><h1>site</h1></header><article><header><h1>title</h1></header><p>text<footer>x</footer></article></body>"
+    assert article(page, None) == "title\ntext"
+
+
+def test_many_irregular_pages_of_one_host(spark):
+    rng = random.Random(4)
+    rows, texts = [], {}
+    for i in range(3000):
+        parts = [rng.choice(["p", "h2", "div", "pre", "blockquote", "section"]) for _ in range(rng.randint(5, 25))]
+        texts[i] = "\n".join(f"t{j}" for j in range(len(parts)))
+        rows.append((i, None, "<nav>x</nav><article>" + "".join(
+            f"<{tag}>t{j}</{tag}>" for j, tag in enumerate(parts)) + "</article>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
+    started = time.monotonic()
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == texts
+    assert time.monotonic() - started < 120
+
+
 def test_only_whole_names_drop_an_element():
     for tag in ("article class='post comments-open'", "main class='no-sidebar'", "div class='content share-enabled'",
                 "div class='entry-content' id=post-12", "body class='header-image'"):
@@ -66,16 +99,16 @@ ITEM = TOKEN | st.tuples(st.just("+"), st.lists(TOKEN, min_size=1, max_size=2))
 def test_a_wrapper_fits_the_pages_that_its_regular_expression_fits(wrapper, tokens):
     spelled = "".join(f"(?:{item if isinstance(item, str) else '(?:' + ''.join(item[1]) + ')+'}){'?' * optional}"
                       for item, optional in wrapper)
-    span = article_span(tokens, json.dumps(wrapper))
-    assert span == ((0, len(tokens)) if re.fullmatch(spelled, "".join(tokens)) else None)
+    span = article_spans(tokens, json.dumps(wrapper))
+    assert span == ([(0, len(tokens))] if re.fullmatch(spelled, "".join(tokens)) else [])
 
 
 def test_ambiguous_wrappers_are_matched_without_trying_every_way():
     wrapper = [["p", True]] * 200 + [["article", False], ["#", False], ["/article", False]] + [["p", True]] * 200
     page = ["p"] * 150 + ["article", "#", "/article"] + ["p"] * 150
-    assert article_span(page, json.dumps(wrapper)) == (150, 153)
-    assert article_span([*page, "h2"], json.dumps(wrapper)) is None
-    assert article_span(["p", "article"], json.dumps([["p", True], ["p", False], ["article", False]])) == (1, 2)
+    assert article_spans(page, json.dumps(wrapper)) == [(150, 153)]
+    assert article_spans([*page, "h2"], json.dumps(wrapper)) == []
+    assert article_spans(["p", "article"], json.dumps([["p", True], ["p", False], ["article", False]])) == [(1, 2)]
 
 
 def turns(spark, rows):
