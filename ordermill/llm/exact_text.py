@@ -1,6 +1,7 @@
 """Exact duplicate texts through an extendible-hash index.
 
-A text's key is a 64-bit hash of its normalised form. The leading bits of the
+A text's key is a 64-bit hash of its normalised form. Texts whose key no other has
+are alone; only the others are brought together. The leading bits of the
 key select a slot of the directory. The directory starts with one bucket and
 doubles wherever a bucket holds more rows than it should, so crowded key ranges
 get more buckets; a bucket whose rows share all directory bits, such as many
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.spread import broadcast_if_small
 from ordermill.sources.shared import saved
 
 PAGES_PER_TASK = 4  # buckets and pages aimed at for each shuffle partition
@@ -63,12 +65,13 @@ def exact_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     depth = (8 * PAGES_PER_TASK * tasks).bit_length()
     slot = F.shiftrightunsigned("hash", 64 - depth)
     entries = saved(body.select("_key", hashed.alias("hash"), F.unhex(F.sha2("body", 256)).alias("digest")))
+    shared = broadcast_if_small(saved(entries.groupBy("hash").count().where("count > 1").select("hash")), "8")
     # At most 2 ** depth rows, whatever the number of documents.
-    counts = {r[0]: r[1] for r in entries.groupBy(slot).count().collect()}
+    counts = {r[0]: r[1] for r in entries.join(shared, "hash", "left_semi").groupBy(slot).count().collect()}
     capacity = -(-sum(counts.values()) // (PAGES_PER_TASK * tasks)) or 1
     slots = spark.createDataFrame(directory(counts, depth, capacity), "slot long, bucket long, pages long")
 
-    paged = (body.withColumn("hash", hashed).withColumn("slot", slot).join(F.broadcast(slots), "slot")
+    paged = (body.withColumn("hash", hashed).join(shared, "hash", "left_semi").withColumn("slot", slot).join(F.broadcast(slots), "slot")
              .withColumn("page", F.pmod(F.xxhash64("_key"), F.col("pages")))
              .repartition("bucket", "page"))
     chained = paged.groupBy("bucket", "page", "pages", "hash", "body").agg(
@@ -78,8 +81,11 @@ def exact_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spread = (chained.where("pages > 1").groupBy("hash", "body")
               .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
               .select("hash", digest, "keep_id", "group_size"))
-    return entries.join(single.union(spread), ["hash", "digest"]).select(
-        F.col("_key").alias(key), "keep_id", "group_size", (F.col("_key") == F.col("keep_id")).alias("kept"),
+    found = entries.join(single.union(spread), ["hash", "digest"], "left").select(
+        "_key", "digest", F.coalesce("keep_id", "_key").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    return found.select(
+        F.col("_key").alias(key), "keep_id", F.col("group_size").cast("long").alias("group_size"),
+        (F.col("_key") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 

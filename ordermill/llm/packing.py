@@ -85,8 +85,9 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, size: int, end:
             yield pd.DataFrame(rows, columns=["_key", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).mapInPandas(
-        cut, f"_key {kind}, piece int, start long, length long, ids_crc32 long")
+    # Keys travel as text, since pandas has no whole numbers beside nulls.
+    return docs.select(F.col(key).cast("string").alias("_key"), F.col(text).alias("text")).mapInPandas(
+        cut, "_key string, piece int, start long, length long, ids_crc32 long").withColumn("_key", F.col("_key").cast(kind))
 
 
 def plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -129,9 +130,8 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
 
     ``tokenizer`` is the path of a byte-level BPE file that every executor can
     read. Each document ends with the token ``end``; a null or empty text is
-    that token alone. Documents may repeat. Rows with a null key are left out.
+    that token alone. Documents may repeat, and those with a null key are packed like any others.
     """
-    docs = docs.where(F.col(key).isNotNull())
     # Saved first, because sorting into ranges reads its input twice.
     cut = saved(pieces(docs, key, text, tokenizer, size, end))
     rows = saved(running_totals(cut.withColumn("_one", F.lit(1)), "_one", ["_key", "piece"], ["length"], "rank"))

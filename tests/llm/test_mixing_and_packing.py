@@ -122,6 +122,7 @@ def test_pieces_hold_the_tokenizer_s_ids_without_gaps(documents, tokenizer):
         assert [r.length for r in rows][1:] == [1024] * ((len(ids) - 1) // 1024)
         assert [r.start for r in rows] == [0, *np.cumsum([r.length for r in rows])[:-1]]
         assert [r.ids_crc32 for r in rows] == [zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in rows]
+    assert [r.length for r in pieces[None]] == [2]
     for held in places.values():
         held.sort()
         assert [o for o, _ in held] == [0, *np.cumsum([n for _, n in held])[:-1]] and sum(held[-1]) <= 1024
