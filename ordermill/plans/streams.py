@@ -37,7 +37,7 @@ def stream_feed_load_counts(spark: SparkSession, source_dir: str, max_files: int
     home = stream_home(spark, "feed_load_counts", source_dir)
     fs.load_counts_stream(spark, table_path(source_dir, "staging_feed"), f"{home}/out",
                           f"{home}/checkpoint", max_files=max_files)
-    return spark.read.parquet(f"{home}/out/load_counts")
+    return fs.stored_load_counts(spark, f"{home}/out")
 
 
 def stream_feed_order_totals(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from ordermill.functions.money import EXCLUDED_STATUS, TAX_RATE, line_cents
 from ordermill.operators import feed, staging
 from ordermill.operators.totals import summarize_days, with_tax
 from ordermill.sources.schemas import STAGING_CLEAN, STAGING_FEED
+from ordermill.sources.store import TableStore
 from ordermill.streaming.batch_log import (BATCH_COL, latest_per_key, read_batches, read_log, write_batch,
                                            write_changes)
 
@@ -104,23 +105,27 @@ def load_counts_stream(spark: SparkSession, source: str, out_root: str, checkpoi
     """Per UTC load date: distinct records, and how many are clean and invalid.
 
     The aggregation runs in complete mode; its result has one row per load
-    date, so each batch rewrites the small table whole.
+    date, so each batch publishes the small table whole and readers never meet half of it.
     """
+    store = TableStore(spark, out_root)
     counts = (distinct_flagged(read_feed_stream(spark, source, max_files))
               .groupBy(F.to_date("load_ts").alias("load_date"))
               .agg(F.count(F.lit(1)).alias("raw_count"),
                    F.count_if(~F.col("is_valid")).alias("invalid_count")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("load_date", "raw_count",
-                     (F.col("raw_count") - F.col("invalid_count")).alias("clean_count"),
-                     "invalid_count").write.mode("overwrite").parquet(f"{out_root}/load_counts")
+        clean = (F.col("raw_count") - F.col("invalid_count")).alias("clean_count")
+        store.publish("load_counts", {"load_counts": batch.select("load_date", "raw_count", clean, "invalid_count")})
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     return run_stateful(spark, writer, wait)
 
 
+def stored_load_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    return TableStore(spark, out_root).read("load_counts")
+
+
 def order_totals_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str, *,
                         max_files: int | None = None, tax_rate=TAX_RATE,
                         wait: bool = True) -> StreamingQuery:
