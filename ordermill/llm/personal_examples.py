@@ -114,6 +114,8 @@ What a day! An hour later the sun was out. Others had been there before us. Thes
 There is a road to the north and a road to the south. To the east lies the sea. By day it is blue.
 That is all. Anyone can do that. Everyone has to. From this it follows. Under the law it must be so.
 Licensed under the terms of the Free License, Version 2.0 (the "License"); see the file for details.
+This program is free software under the GNU General Public License, version 3 or later.
+See the Apache License and the Mozilla Public License. The United Nations met in New York.
 Es war spät, und der Regen hörte auf. Niemand war auf der Straße. Dann kam der Bus. Endlich.
 Die Arbeit ist getan. Der Rest ist für morgen. Das Haus steht leer. Ein Licht brennt noch in der Küche.
 Nicht alle sind gekommen. Einige waren krank. Und die Kinder? Sie spielten im Garten. Auch der Hund.
