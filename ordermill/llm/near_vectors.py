@@ -20,21 +20,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import FloatType
 
 from ordermill.llm.links import components, spanning_links
 from ordermill.sources.shared import saved
 
-SAMPLE = 20_000    # vectors that the centres are fitted on
+SAMPLE = 32_768    # vectors that the centres are fitted on
 MAX_CELLS = 8_192  # bounds the centres that each task holds
 BLOCK = 2_048      # residents or visitors compared at once
-SLACK = 0.16
+SLACK = 0.12
 
 
-def unit(vectors) -> np.ndarray:
+def unit(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision, without overflow or underflow."""
-    rows = np.stack([np.asarray(v, np.float64) for v in vectors])
-    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -42,7 +42,8 @@ def cell_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray
     """Centres of spherical k-means, started from evenly spaced rows."""
     centres = vectors[np.linspace(0, len(vectors) - 1, cells).astype(int)]
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(axis=1)
+        nearest = np.concatenate([(vectors[at:at + BLOCK] @ centres.T).argmax(axis=1)
+                                  for at in range(0, len(vectors), BLOCK)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, vectors)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -84,20 +85,23 @@ def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "e
     if total == 0:
         return alone
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toPandas()
-    cells = max(1, min(MAX_CELLS, math.isqrt(total), len(sample) // 8))
-    centres = cell_centres(unit(sample["vector"]), cells)
+    # Four times the root of the rows: more cells compare fewer pairs, but every vector meets every centre.
+    cells = max(1, min(MAX_CELLS, 4 * math.isqrt(total), len(sample) // 4))
+    centres = cell_centres(unit(np.stack(sample["vector"])), cells)
 
     def assigned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.iloc[at:at + BLOCK]
-                near = unit(part["vector"]) @ centres.T
+                stacked = np.stack(part["vector"]).astype(number)
+                near = unit(stacked) @ centres.T
                 home = near.argmax(axis=1)
                 row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - slack)
-                yield part.iloc[row].assign(cell=cell, resident=home[row] == cell)
+                packed = part.assign(vector=[v.tobytes() for v in stacked])
+                yield packed.iloc[row].assign(cell=cell, resident=home[row] == cell)
 
-    schema = StructType([*nodes.schema.fields, StructField("cell", LongType()),
-                         StructField("resident", BooleanType())])
+    number = np.float32 if isinstance(nodes.schema["vector"].dataType.elementType, FloatType) else np.float64
+    schema = "vector binary, node long, copies long, cell long, resident boolean"
     placed = saved(nodes.mapInPandas(assigned, schema))
     # One row per cell, so at most MAX_CELLS rows.
     sizes = placed.groupBy("cell").agg(
@@ -112,11 +116,14 @@ def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "e
         slot("living").alias("hosts"), F.lit(True).alias("host"))
     columns = ["cell", "guests", "hosts", "host", "node", "copies", "vector"]
 
+    def unpacked(packed: pd.Series) -> np.ndarray:
+        return unit(np.frombuffer(b"".join(packed), number).reshape(len(packed), -1))
+
     def compared(block: pd.DataFrame) -> pd.DataFrame:
         hosts, guests = block[block["host"]], block[~block["host"]]
         if not len(hosts) or not len(guests):
             return pd.DataFrame({"node": [], "other": [], "links": []}, dtype="int64")
-        close = unit(guests["vector"]) @ unit(hosts["vector"]).T >= cosine
+        close = unpacked(guests["vector"]) @ unpacked(hosts["vector"]).T >= cosine
         guest, host = guests["node"].to_numpy(), hosts["node"].to_numpy()
         close &= guest[:, None] != host[None, :]
         links = close @ hosts["copies"].to_numpy()
