@@ -62,3 +62,9 @@ SQL = {**reference_sql(), **channel_sql(), **model_sql(),
 def test_job_equals_sql(spark, out_dir, source_sql, name):
     sf, con = source_sql
     assert comparable(JOBS[name](spark, sf).collect()) == comparable(con.execute(SQL[name]).fetchall())
+
+
+def test_estimated_orders_are_near_the_exact_number(spark, source_sql):
+    folder, con = source_sql
+    exact = con.execute("SELECT COUNT(DISTINCT order_id) FROM order_items").fetchone()[0]
+    assert abs(jobs.approx_orders_with_items(spark, folder).first()[0] - exact) <= 0.05 * exact
