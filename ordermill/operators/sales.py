@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +67,35 @@ def unusual_days(daily: DataFrame, weeks: int = 9, times: int = 5) -> DataFrame:
             .select("date", "category", "revenue", "expected", "spread"))
 
 
+def _one_more(baskets: DataFrame) -> DataFrame:
+    """From every two sets in a basket that differ in their last product, the set of both: order_id, items and next."""
+    each = baskets.select("order_id", "items", "following", F.posexplode("following").alias("_at", "_item"))
+    return each.select("order_id", F.array_append("items", F.col("_item")).alias("items"),
+                       F.explode(F.slice("following", F.col("_at") + 2, F.size("following"))).alias("next"))
+
+
+def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """Every set of products that at least ``least`` baskets (order_id, items) hold: items, ascending, and freq.
+
+    Sets grow by one product a step, and only within baskets that hold two frequent sets which differ
+    in their last product. Sets and baskets stay rows that Spark can spill, however many there are.
+    """
+    held = baskets.select("order_id", F.array().cast("array<bigint>").alias("items"), F.explode("items").alias("next"))
+    # Few bytes of baskets make many sets, so they are spread over a given number of tasks.
+    tasks, found = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
+    while True:
+        frequent = saved(held.groupBy("items", "next").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least))
+        found.append(frequent.select(F.array_append("items", F.col("next")).alias("items"), "freq"))
+        if frequent.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        following = F.sort_array(F.collect_list("next")).alias("following")
+        held = _one_more(saved(held.join(frequent, ["items", "next"], "left_semi").repartition(tasks, "order_id")
+                               .groupBy("order_id", "items").agg(following).where(F.size("following") > 1)))
+
+
 def bought_together(clean: DataFrame, least: int = 20, excluded_status: str = EXCLUDED_STATUS) -> DataFrame:
     """Every set of two or more products that at least ``least`` live orders hold: product_ids,
     order_count and lift, how many times more often than if products were bought independently.
-
-    Frequent sets come from parallel FP-growth, which divides the work by the rarest product of a
-    set, so a product in very many orders is no hot spot.
     """
     baskets = (clean.where(is_live(F.col("order_status"), excluded_status) & F.col("product_id").isNotNull())
                .groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
@@ -79,11 +103,10 @@ def bought_together(clean: DataFrame, least: int = 20, excluded_status: str = EX
     orders = baskets.count()
     if orders == 0:
         return clean.sparkSession.createDataFrame([], "product_ids array<bigint>, order_count bigint, lift double")
-    # Half a basket less, so that rounding of the share can't shift the limit.
-    sets = FPGrowth(minSupport=min(1.0, (least - 0.5) / orders)).fit(baskets).freqItemsets.where(F.col("freq") >= least)
+    sets = frequent_sets(baskets, least)
     alone = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("product_id"), (F.col("freq") / orders).alias("share"))
     chance = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(1.0), lambda a, b: a * b)
-    several = sets.where(F.size("items") > 1).select(F.sort_array("items").alias("product_ids"), F.col("freq").alias("order_count"))
+    several = sets.where(F.size("items") > 1).select(F.col("items").alias("product_ids"), F.col("freq").alias("order_count"))
     return (several.select("*", F.explode("product_ids").alias("product_id")).join(alone, "product_id")
             .groupBy("product_ids", "order_count").agg(chance.alias("chance"))
             .select("product_ids", "order_count", (F.col("order_count") / orders / F.col("chance")).alias("lift")))

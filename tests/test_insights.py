@@ -67,6 +67,14 @@ def test_sets_of_any_size_equal_brute_force(spark):
     assert sales.bought_together(clean.limit(0), 2).collect() == []
 
 
+def test_sets_grow_as_rows_and_only_from_frequent_ones(spark):
+    rare = [(order, [100 * order + i for i in range(40)]) for order in range(50)]
+    baskets = spark.createDataFrame([*rare, *[(90 + i, [3, 1, 2]) for i in range(3)], (99, [1, 2])], "order_id long, items array<long>")
+    found = {tuple(r["items"]): r["freq"] for r in sales.frequent_sets(baskets, 3).collect()}
+    # Orders 0 and 99 hold products 1 and 2 as well.
+    assert found == {(1,): 5, (2,): 5, (3,): 4, (1, 2): 5, (1, 3): 4, (2, 3): 4, (1, 2, 3): 4}
+
+
 def test_status_history_of_records_in_one_second_and_copies(spark):
     orders = spark.createDataFrame([(1, "new"), (2, None)], "id long, status string")
     log = spark.createDataFrame(
