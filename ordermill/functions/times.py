@@ -26,20 +26,25 @@ _LAYOUT = (
 )
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, _LAYOUT, i)
-
-
 def parse_utc(text: Column) -> Column:
     """UTC ``TIMESTAMP_NTZ`` for an order time text, or null when it is no valid time."""
-    ok = text.rlike(_LAYOUT)
-    year, month, day = (_part(text, i).try_cast("int") for i in (1, 2, 3))
-    sep, zone = _part(text, 4), _part(text, 9)
+    fields = F.split(F.regexp_replace(text, _LAYOUT, ",".join(f"${i}" for i in range(1, 10))), ",")
+    # As the argument of a function the fields are cut out once, however often they are named in it.
+    return F.get(F.transform(F.array(F.when(text.rlike(_LAYOUT), fields)), _assembled), F.lit(0))
+
+
+def _assembled(fields: Column) -> Column:
+    """The UTC time of the nine fields of a text, empty where it lacks them; null if they are no valid time."""
+    def part(i: int) -> Column:
+        return F.get(fields, F.lit(i - 1))
+
+    year, month, day = (part(i).try_cast("int") for i in (1, 2, 3))
+    sep, zone = part(4), part(9)
     has_time = sep != ""
-    hour = F.when(has_time, _part(text, 5).try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, _part(text, 6).try_cast("int")).otherwise(F.lit(0))
-    whole = F.when(has_time, _part(text, 7).try_cast("int")).otherwise(F.lit(0))
-    frac = F.rpad(F.substring(_part(text, 8), 1, 6), 6, "0")
+    hour = F.when(has_time, part(5).try_cast("int")).otherwise(F.lit(0))
+    minute = F.when(has_time, part(6).try_cast("int")).otherwise(F.lit(0))
+    whole = F.when(has_time, part(7).try_cast("int")).otherwise(F.lit(0))
+    frac = F.rpad(F.substring(part(8), 1, 6), 6, "0")
     seconds = (F.concat(whole.cast("string"), F.lit("."), frac)).try_cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
@@ -47,8 +52,7 @@ def parse_utc(text: Column) -> Column:
     off_m = F.substring(zone, 5, 2).try_cast("int")
     offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
     valid = (
-        ok
-        & (year >= 1)
+        (year >= 1)
         & (whole < 60)
         # A zone is only accepted after the T form, and offsets stay within ±18:00.
         & ((zone == "") | (sep == "T"))

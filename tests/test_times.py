@@ -89,3 +89,8 @@ _texts = st.builds(
 @given(st.lists(_texts, min_size=1, max_size=40))
 def test_generated_texts(spark, texts):
     assert _parse(spark, texts) == [expected(t) for t in texts]
+
+
+def test_a_text_is_cut_once_each_time_it_is_parsed(spark):
+    parsed = spark.createDataFrame([("2025-01-02",)], "text string").select(parse_utc(F.col("text")).alias("time"))
+    assert parsed._jdf.queryExecution().analyzed().toString().count("regexp_") == 1
