@@ -86,7 +86,7 @@ def staging_clean(flagged: DataFrame, *, start_id: int = 0) -> DataFrame:
 
 def renumbered_clean(raw: DataFrame) -> DataFrame:
     """The same from stored staging_raw rows, whose own numbers give the order."""
-    return renumbered(raw.where(F.col("is_valid"))).select(*STAGING_CLEAN.columns)
+    return renumbered(raw, F.col("is_valid")).select(*STAGING_CLEAN.columns)
 
 
 def live_headers(clean: DataFrame, excluded_status: str = EXCLUDED_STATUS) -> DataFrame:

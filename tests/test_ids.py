@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ordermill.functions import ids
 from ordermill.functions.ids import with_dense_id
 
 
@@ -29,3 +32,17 @@ def test_rows_without_a_key_come_first_in_order_of_the_next_column(spark):
         got = with_dense_id(df.repartition(parts), ["key"], buckets=8).orderBy("id").collect()
         assert [r["id"] for r in got] == list(range(1, 1001))
         assert [(r["key"], r["line"]) for r in got] == want
+
+
+def test_closing_gaps_keeps_the_order(spark, monkeypatch):
+    df = spark.range(1, 5001).select("id", (F.col("id") % 7 != 0).alias("kept"), F.col("id").alias("was"))
+    want = [(n, i) for n, i in enumerate((i for i in range(1, 5001) if i % 7), start=1)]
+    for most in (ids.MOST_GAPS, 10):
+        monkeypatch.setattr(ids, "MOST_GAPS", most)
+        assert sorted((r["id"], r["was"]) for r in ids.renumbered(df, F.col("kept")).collect()) == want
+
+
+def test_closing_few_gaps_moves_no_row_to_another_task(spark):
+    df = spark.range(1, 5001, numPartitions=3).select(
+        "id", (F.col("id") != 40).alias("kept"), F.spark_partition_id().alias("was"))
+    assert ids.renumbered(df, F.col("kept")).where(F.spark_partition_id() != F.col("was")).count() == 0
