@@ -27,7 +27,8 @@ def cleanse(store: TableStore, tables: dict[str, DataFrame], meta: dict | None =
     """Publish the kept rows of each table, and the others as ``{table}_quarantined``."""
     version, folders, kept = store.new_version(), {}, {}
     for name in ORDER_TABLES:
-        tested = saved(cleansing.tested_rows(INPUT_TABLES[name], tables[name], kept))
+        tested = saved(cleansing.tested_rows(INPUT_TABLES[name], tables[name], kept,
+                                             "order_id" if name == "order_items" else None))
         written = store.write_version(CLEANSED, {
             name: cleansing.kept_rows(tested),
             f"{name}_quarantined": cleansing.quarantined_rows(tested)}, version)

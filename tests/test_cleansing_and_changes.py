@@ -9,9 +9,9 @@ import pytest
 from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 from pyspark.sql import functions as F
 
-from ordermill.operators import totals
+from ordermill.operators import cleansing as tested, totals
 from ordermill.plans import changes, cleansing, schedule, seeding
-from ordermill.sources.schemas import ORDER_HEADER_LOG, ORDER_LINE_LOG, STAGING_RAW
+from ordermill.sources.schemas import ORDER_HEADER_LOG, ORDER_ITEMS, ORDER_LINE_LOG, STAGING_RAW
 from ordermill.sources.store import TableStore
 
 DAY = ts("2024-05-01 10:00:00")
@@ -121,3 +121,17 @@ def test_scheduled_runs_are_committed_refused_and_rejected(spark, dirty, tmp_pat
     assert [(r["outcome"], r["order_totals_rows"]) for r in log] == [
         ("committed", 50), ("refused", 50), ("committed", 30), ("rejected", 2)]
     assert [r["violations"] > 0 for r in log] == [False, False, False, True]
+
+
+def test_lines_are_shuffled_once_for_copies_and_orders(spark, dirty):
+    kept = {name: dirty[name] for name in ("order_headers", "products")}
+    plain, once = (tested.tested_rows(ORDER_ITEMS, dirty["order_items"], kept, together)
+                   for together in (None, "order_id"))
+    assert rows(once) == rows(plain)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = [df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                    for df in (plain, once)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles[1] == shuffles[0] - 1
