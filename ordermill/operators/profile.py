@@ -15,15 +15,22 @@ def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
     ``number`` is the value of a BIGINT column. Counting before anything else makes the
     most frequent values as cheap as any.
     """
-    parts = []
+    parts, places = [], []
     for name, df in tables.items():
-        columns = F.array(*[F.struct(
-            F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"),
-            (F.col(f.name) if isinstance(f.dataType, T.LongType) else F.lit(None)).cast("bigint").alias("number"))
-            for f in df.schema.fields])
-        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(columns)))
-    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "value", "number")
-            .agg(F.count(F.lit(1)).alias("rows")))
+        columns = []
+        for f in df.schema.fields:
+            places.append((name, f.name))
+            whole = isinstance(f.dataType, T.LongType)
+            columns.append(F.struct(
+                F.lit(len(places)).alias("place"),
+                (F.lit(None) if whole else F.col(f.name)).cast("string").alias("value"),
+                (F.col(f.name) if whole else F.lit(None)).cast("bigint").alias("number")))
+        parts.append(df.select(F.inline(F.array(*columns))))
+    # Rows travel with the place of their column in this list, and numbers without their text.
+    table, column = (F.element_at(F.array(*map(F.lit, names)), F.col("place")) for names in zip(*places, strict=True))
+    return (reduce(DataFrame.unionByName, parts).groupBy("place", "value", "number").agg(F.count(F.lit(1)).alias("rows"))
+            .select(table.alias("table_name"), column.alias("column_name"),
+                    F.coalesce("value", F.col("number").cast("string")).alias("value"), "number", "rows"))
 
 
 def found_references(counts: DataFrame, key: str = "id", share: float = 0.95) -> DataFrame:

@@ -96,6 +96,13 @@ def test_profile_of_empty_tables_and_null_columns(spark):
                      ("b", "id"): (0, 0, 0, 0, None, None), ("b", "t"): (0, 0, 0, 0, None, None)}
 
 
+def test_profiled_values_travel_without_the_names_of_their_columns(spark):
+    counts = profile.value_counts({"a": spark.createDataFrame([(7, "x"), (7, None)], "id long, t string")})
+    assert sorted(map(tuple, counts.collect()), key=repr) == [
+        ("a", "id", "7", 7, 2), ("a", "t", "x", None, 1), ("a", "t", None, None, 1)]
+    assert "hashpartitioning(table_name" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 # People made up for the test.
 PEOPLE = [(1, None, " ann@x.org", ts("2024-01-01 00:00:00")), (2, "Ann", "ANN@x.org\n", None),
           (3, "Anna", "ann@x.org", None), (4, "Bo", " ", None), (5, "Bo", None, None), (6, "Cy", "cy@x.org", None)]
