@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 
@@ -28,6 +30,20 @@ def test_unpublished_version_is_invisible(spark, tmp_path):
     assert store.read("g").count() == 1
 
 
+def test_tables_of_a_version_are_written_at_the_same_time(spark, tmp_path):
+    both = Barrier(2, timeout=30)
+
+    class Table:
+        """Its write ends only once the other table is being written too."""
+
+        write = property(lambda self: self)
+        mode = lambda self, _: self
+        parquet = lambda self, path, **_: both.wait()
+
+    folders = TableStore(spark, str(tmp_path / "s")).write_version("g", {"a": Table(), "b": Table()}, "1")
+    assert folders == {"a": ["v-1/a"], "b": ["v-1/b"]}
+
+
 def test_audited_load_rejects_missing_customer_and_writes_nothing(spark, tmp_path):
     t = frames(spark, [], [TEST_PRODUCT], [(1, 999, "pending", ts("2024-01-01 00:00:00"))], [])
     store = TableStore(spark, str(tmp_path / "m"))
