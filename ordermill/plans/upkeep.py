@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.parts import dealt_by
 from ordermill.operators import totals
 from ordermill.plans import batch
 from ordermill.sources.store import TableStore
@@ -120,7 +121,7 @@ def _upkeep_store(spark: SparkSession) -> TableStore:
 def append_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store totals of orders before July 2024, append the rest, return the row count."""
     t = batch.order_inputs(spark, source_dir)
-    orders, items = t["order_headers"], t["order_items"]
+    orders, items = t["order_headers"], dealt_by(t["order_items"], "order_id")
     early = _before("created_at", APPEND_CUTOFF)
     store = _upkeep_store(spark)
     store.publish("order_totals", {"order_totals": totals.order_totals(
@@ -133,7 +134,7 @@ def append_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored totals upserted with re-sent and new orders; equals a full recomputation."""
     t = batch.order_inputs(spark, source_dir)
-    orders, items = t["order_headers"], t["order_items"]
+    orders, items = t["order_headers"], dealt_by(t["order_items"], "order_id")
     stored_orders = orders.where(F.coalesce(_before("created_at", STORED_UNTIL), F.lit(True)))
     batch_orders = orders.where(~F.coalesce(_before("created_at", RESENT_FROM), F.lit(True)))
     store = _upkeep_store(spark)
@@ -147,7 +148,7 @@ def refresh_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored daily summary upserted with a batch of orders; equals a full recomputation."""
     t = batch.order_inputs(spark, source_dir)
-    orders, items = t["order_headers"], t["order_items"]
+    orders, items = t["order_headers"], dealt_by(t["order_items"], "order_id")
     stored_orders = orders.where(F.coalesce(_before("created_at", STORED_UNTIL), F.lit(True)))
     batch_orders = orders.where(~F.coalesce(_before("created_at", RESENT_FROM), F.lit(True)))
     store = _upkeep_store(spark)

@@ -6,7 +6,7 @@ import pytest
 from order_rows import TEST_CUSTOMER, TEST_PRODUCT, frames, money, ts
 
 from ordermill.functions import parts
-from ordermill.plans import batch, jobs
+from ordermill.plans import batch, jobs, upkeep
 
 LINES = 200
 
@@ -27,3 +27,10 @@ def test_staging_lines_stay_in_small_parts(spark, folder):
     assert batch.order_tables(spark, folder)["staging_raw"].rdd.getNumPartitions() >= LINES // 10
     found = jobs.orders_only_invalid_lines(spark, folder).collect()
     assert sorted(tuple(r) for r in found) == [(n, "pending", 1) for n in range(0, LINES, 10)]
+
+
+def test_refreshed_totals_are_computed_in_small_parts(spark, folder, out_dir):
+    refreshed = upkeep.refresh_order_totals(spark, folder)
+    assert len(refreshed.inputFiles()) >= LINES // 20
+    assert sorted((r["order_id"], r["subtotal"]) for r in refreshed.collect()) == [
+        (n, money(f"{n % 10}.00")) for n in range(LINES)]
